@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from citypulse.functions.text import is_wellformed_base64
 from citypulse.functions.time import utc_date, utc_hour
+from citypulse.reference_sql import date_sql, hour_sql, utc_sql
 
 
 def _sightings(traffic: DataFrame) -> DataFrame:
@@ -50,3 +51,43 @@ def camera_snapshot_audit(traffic: DataFrame, oversize_chars: int = 4096) -> Dat
                  F.count_if(present & ~is_wellformed_base64(snap)).alias("n_invalid"),
                  F.max(F.length(snap)).alias("max_length"),
                  F.count_if(F.length(snap) > oversize_chars).alias("n_over_4k")))
+
+
+# Reference SQL (DuckDB) of the camera queries.
+TRAFFIC_DENSITY_HOURLY_SQL = f"""
+SELECT {hour_sql("timestamp")} AS hour, camera_id, count(*) AS n_sightings, count(DISTINCT vehicle_id) AS n_vehicles
+FROM traffic WHERE timestamp IS NOT NULL AND camera_id IS NOT NULL GROUP BY 1, 2
+"""
+
+# Hours closed by the 2-minute watermark once every row has been read.
+TRAFFIC_DENSITY_STREAM_SQL = f"""
+SELECT * FROM ({TRAFFIC_DENSITY_HOURLY_SQL})
+WHERE hour + INTERVAL 1 HOUR <= (SELECT {utc_sql("max(timestamp)")} FROM traffic) - INTERVAL 2 MINUTE
+"""
+
+TRAFFIC_DENSITY_SLIDING_SQL = f"""
+SELECT ws AS window_start, ws + INTERVAL 1 HOUR AS window_end, camera_id, count(*) AS n_sightings,
+       count(DISTINCT vehicle_id) AS n_vehicles
+FROM (SELECT camera_id, vehicle_id,
+             time_bucket(INTERVAL 15 MINUTE, {utc_sql("timestamp")}) - k * INTERVAL 15 MINUTE AS ws
+      FROM traffic CROSS JOIN range(4) r(k) WHERE timestamp IS NOT NULL AND camera_id IS NOT NULL)
+GROUP BY 1, 2, 3
+"""
+
+TRAFFIC_DENSITY_ROLLUP_SQL = f"""
+SELECT CASE grouping(day, camera_id) WHEN 0 THEN 'day_camera' WHEN 1 THEN 'day' ELSE 'all' END AS level,
+       day, camera_id, count(*) AS n_sightings, count(DISTINCT vehicle_id) AS n_vehicles
+FROM (SELECT {date_sql("timestamp")} AS day, camera_id, vehicle_id FROM traffic
+      WHERE timestamp IS NOT NULL AND camera_id IS NOT NULL)
+GROUP BY ROLLUP (day, camera_id)
+"""
+
+CAMERA_SNAPSHOT_AUDIT_SQL = """
+SELECT camera_id, count(*) AS n_sightings,
+       count(*) FILTER (WHERE snapshot IS NULL OR length(snapshot) = 0) AS n_missing,
+       count(*) FILTER (WHERE length(snapshot) > 0 AND NOT (length(snapshot) % 4 = 0
+                        AND regexp_full_match(snapshot, '[A-Za-z0-9+/]*={0,2}'))) AS n_invalid,
+       CAST(max(length(snapshot)) AS INTEGER) AS max_length,
+       count(*) FILTER (WHERE length(snapshot) > 4096) AS n_over_4k
+FROM traffic WHERE camera_id IS NOT NULL GROUP BY 1
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from citypulse.functions.geo import with_position, with_zone
 from citypulse.functions.text import is_real_incident, strip_whitespace
 from citypulse.functions.time import utc_hour
+from citypulse.reference_sql import hour_sql, label_sql, lat_sql, lon_sql, real_incident_sql, zone_sql
 
 
 def positioned(df: DataFrame, cols: list[str], cell_deg: float = 0.1) -> DataFrame:
@@ -68,3 +69,33 @@ def incident_hotspots_topk(emergency: DataFrame, k: int = 5, cell_deg: float = 0
     w = Window.partitionBy("type").orderBy(F.desc("n_incidents"), "zone_lat", "zone_lon")
     return (counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("type", "rank", "zone_lat", "zone_lon", "n_incidents"))
+
+
+# Reference SQL (DuckDB) of the zone marts.
+AVG_SPEED_BY_ZONE_SQL = f"""
+SELECT {zone_sql("lat")} AS zone_lat, {zone_sql("lon")} AS zone_lon,
+       count(*) AS n_readings, count(DISTINCT vehicle_id) AS n_vehicles, avg(speed) AS avg_speed
+FROM (SELECT vehicle_id, speed, {lat_sql("location")} AS lat, {lon_sql("location")} AS lon FROM vehicle)
+WHERE lat IS NOT NULL
+GROUP BY 1, 2
+"""
+
+WEATHER_HOURLY_BY_ZONE_SQL = f"""
+SELECT {zone_sql("lat")} AS zone_lat, {zone_sql("lon")} AS zone_lon, {hour_sql("timestamp")} AS hour,
+       count(*) AS n_readings, avg(temperature) AS avg_temperature, avg(precipitation) AS avg_precipitation,
+       avg(airQualityIndex) AS avg_aqi, max(windSpeed) AS max_wind_speed,
+       count(*) FILTER (WHERE lower({label_sql("weatherCondition")}) IN ('rain', 'snow')) AS n_wet
+FROM (SELECT *, {lat_sql("location")} AS lat, {lon_sql("location")} AS lon FROM weather)
+WHERE lat IS NOT NULL AND timestamp IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+INCIDENT_HOTSPOTS_TOPK_SQL = f"""
+SELECT type, CAST(rank AS INTEGER) AS rank, zone_lat, zone_lon, n_incidents FROM (
+  SELECT *, row_number() OVER (PARTITION BY type ORDER BY n_incidents DESC, zone_lat, zone_lon) AS rank
+  FROM (SELECT type, {zone_sql("lat")} AS zone_lat, {zone_sql("lon")} AS zone_lon, count(*) AS n_incidents
+        FROM (SELECT type, {lat_sql("location")} AS lat, {lon_sql("location")} AS lon FROM emergency
+              WHERE {real_incident_sql("type")})
+        WHERE lat IS NOT NULL GROUP BY 1, 2, 3))
+WHERE rank <= 5
+"""

@@ -30,6 +30,7 @@ def build_session(master: str = "local[*]", app_name: str = "citypulse",
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.streaming.forceDeleteTempCheckpointLocation", "true")
     )
     for key, value in (extra or {}).items():
