@@ -129,3 +129,29 @@ def feed_fan_out(rebuilt: DataFrame) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB) of the journey rebuild.
+REBUILT_STEPS_SQL = """
+SELECT vehicle_id, step,
+       departure + to_seconds(CAST(sum(interval_s) OVER w AS BIGINT)) AS event_time,
+       51507400 + CAST(sum(dlat_e6) OVER w AS BIGINT) AS lat_e6,
+       -127800 + CAST(sum(dlon_e6) OVER w AS BIGINT) AS lon_e6
+FROM journey_steps
+WINDOW w AS (PARTITION BY vehicle_id ORDER BY step ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+EVENT_TIME_FROM_INTERVALS_SQL = f"SELECT vehicle_id, step, event_time FROM ({REBUILT_STEPS_SQL})"
+
+POSITION_FROM_STEPS_SQL = f"""
+SELECT vehicle_id, step, lat_e6, lon_e6, lat_e6 / 1000000.0 AS lat, lon_e6 / 1000000.0 AS lon
+FROM ({REBUILT_STEPS_SQL})
+"""
+
+TRIP_UNTIL_ARRIVAL_SQL = f"""
+WITH r AS ({REBUILT_STEPS_SQL}),
+a AS (SELECT vehicle_id, min(step) AS arrival FROM r WHERE lat_e6 >= 52486200 AND lon_e6 <= -1890400 GROUP BY 1)
+SELECT r.vehicle_id, r.step, r.event_time, r.lat_e6 / 1000000.0 AS lat, r.lon_e6 / 1000000.0 AS lon
+FROM r LEFT JOIN a USING (vehicle_id)
+WHERE a.arrival IS NULL OR r.step < a.arrival
+"""

@@ -151,3 +151,23 @@ def reject_reason(value_text: Column, record_id: Column, event_time: Column) ->
             .when(~is_json_object(value_text), F.lit("not_json_object"))
             .when(record_id.isNull(), F.lit("missing_id"))
             .when(event_time.isNull(), F.lit("bad_timestamp")))
+
+
+# Reference SQL (DuckDB) of the audits that need no payload decoding.
+DELIVERY_SUMMARY_SQL = """
+SELECT topic, partition, count(*) AS n_messages, count(*) FILTER (WHERE value IS NULL) AS n_tombstones,
+       count(*) FILTER (WHERE key IS NULL) AS n_null_key, min("offset") AS min_offset, max("offset") AS max_offset,
+       min(timestamp) AS first_arrival, max(timestamp) AS last_arrival
+FROM feed_messages GROUP BY 1, 2
+"""
+
+
+def _duplicate_audit_sql(table: str) -> str:
+    all_null = " AND ".join(f"{c} IS NULL" for c in FEEDS[table].columns)
+    return (f"SELECT '{table}' AS table_name, count(*) AS n_rows, count(DISTINCT id) AS n_distinct_id, "
+            f"count(id) - count(DISTINCT id) AS n_redelivered, "
+            f"coalesce((SELECT max(c) FROM (SELECT count(*) AS c FROM {table} WHERE id IS NOT NULL GROUP BY id)), 0) "
+            f"AS max_copies, count(*) FILTER (WHERE {all_null}) AS n_all_null FROM {table}")
+
+
+RAW_DUPLICATE_AUDIT_SQL = " UNION ALL ".join(_duplicate_audit_sql(t) for t in FEED_ORDER)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from citypulse.functions.geo import haversine_km, with_position, with_zone
 from citypulse.functions.time import utc_date, utc_hour
 from citypulse.operators.sequences import running_aggregate, with_previous
+from citypulse.reference_sql import date_sql, lat_sql, lon_sql, zone_sql
 
 
 def reading_order() -> list[Column]:
@@ -76,8 +77,10 @@ def vehicle_sessions(vehicle: DataFrame, gap_minutes: int = 10) -> DataFrame:
     starts = pairs.withColumn(
         "start", F.when(F.col("prev_timestamp").isNull() | (gap > gap_minutes * 60 * 1_000_000),
                         F.col("timestamp")))
-    sessions = running_aggregate(starts, ["vehicle_id"], reading_order(), {"session_start": F.col("start")},
-                                 chunk, how="max")
+    # A reading belongs to the latest session start at or before its time; copies of a reading
+    # share its time, so they always fall into the same session.
+    sessions = running_aggregate(starts, ["vehicle_id"], [F.col("timestamp")], {"session_start": F.col("start")},
+                                 chunk, how="max", peers=True)
     return (sessions.groupBy("vehicle_id", "session_start")
             .agg(F.max("timestamp").alias("session_end"), F.count(F.lit(1)).alias("n_readings"),
                  F.avg("speed").alias("avg_speed")))
@@ -207,3 +210,121 @@ FROM {table}
 WHERE vehicle_id IS NOT NULL
 GROUP BY vehicle_id
 """
+
+
+# Reference SQL (DuckDB) of the per-vehicle queries.
+_ORDER = "ORDER BY timestamp, id ASC NULLS LAST"
+_USABLE = "vehicle_id IS NOT NULL AND timestamp IS NOT NULL"
+
+TRIP_PATHS_SQL = f"""
+SELECT vehicle_id, trip_date, min(timestamp) AS start_time, max(timestamp) AS end_time, count(*) AS n_points,
+       list({{'lat': lat, 'lon': lon}} {_ORDER}) AS path
+FROM (SELECT vehicle_id, timestamp, id, {date_sql("timestamp")} AS trip_date,
+             {lat_sql("location")} AS lat, {lon_sql("location")} AS lon FROM vehicle WHERE {_USABLE})
+WHERE lat IS NOT NULL
+GROUP BY 1, 2
+"""
+
+TRIP_SUMMARY_SQL = f"""
+WITH u AS (SELECT *, {date_sql("timestamp")} AS trip_date, {lat_sql("location")} AS lat,
+                  {lon_sql("location")} AS lon FROM vehicle WHERE {_USABLE}),
+t AS (SELECT vehicle_id, trip_date, min(timestamp) AS start_time, max(timestamp) AS end_time,
+             count(*) AS n_points, avg(speed) AS avg_speed FROM u GROUP BY 1, 2),
+p AS (SELECT vehicle_id, trip_date, lat, lon, lag(lat) OVER w AS plat, lag(lon) OVER w AS plon
+      FROM u WHERE lat IS NOT NULL
+      WINDOW w AS (PARTITION BY vehicle_id, trip_date {_ORDER})),
+d AS (SELECT vehicle_id, trip_date,
+             sum(2 * 6371.0 * asin(least(1.0, sqrt(pow(sin((radians(lat) - radians(plat)) / 2), 2)
+                 + cos(radians(plat)) * cos(radians(lat)) * pow(sin((radians(lon) - radians(plon)) / 2), 2)))))
+             AS dist FROM p GROUP BY 1, 2)
+SELECT t.vehicle_id, t.trip_date, t.start_time, t.end_time, t.n_points, t.avg_speed,
+       coalesce(d.dist, 0.0) AS distance_km
+FROM t LEFT JOIN d USING (vehicle_id, trip_date)
+"""
+
+VEHICLE_SESSIONS_SQL = f"""
+WITH u AS (SELECT vehicle_id, timestamp, id, speed FROM vehicle WHERE {_USABLE}),
+g AS (SELECT *, CASE WHEN lag(timestamp) OVER w IS NULL
+                      OR timestamp - lag(timestamp) OVER w > INTERVAL 10 MINUTE THEN 1 ELSE 0 END AS s
+      FROM u WINDOW w AS (PARTITION BY vehicle_id {_ORDER})),
+n AS (SELECT *, sum(s) OVER (PARTITION BY vehicle_id {_ORDER}
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM g)
+SELECT vehicle_id, min(timestamp) AS session_start, max(timestamp) AS session_end, count(*) AS n_readings,
+       avg(speed) AS avg_speed
+FROM n GROUP BY vehicle_id, sid
+"""
+
+ZONE_TRANSITION_FLOWS_SQL = f"""
+WITH p AS (SELECT vehicle_id, timestamp, id, {zone_sql("lat")} AS zl, {zone_sql("lon")} AS zo
+           FROM (SELECT *, {lat_sql("location")} AS lat, {lon_sql("location")} AS lon FROM vehicle
+                 WHERE {_USABLE}) WHERE lat IS NOT NULL),
+q AS (SELECT *, lag(zl) OVER w AS pl, lag(zo) OVER w AS po FROM p WINDOW w AS (PARTITION BY vehicle_id {_ORDER}))
+SELECT pl AS from_zone_lat, po AS from_zone_lon, zl AS to_zone_lat, zo AS to_zone_lon,
+       count(*) AS n_transitions, count(DISTINCT vehicle_id) AS n_vehicles
+FROM q WHERE pl IS NOT NULL AND (pl <> zl OR po <> zo)
+GROUP BY 1, 2, 3, 4
+"""
+
+
+def _mode_sql(table: str, col: str) -> str:
+    return (f"(SELECT vehicle_id, {col} FROM (SELECT vehicle_id, {col}, row_number() OVER "
+            f"(PARTITION BY vehicle_id ORDER BY count(*) DESC, {col}) AS rn FROM {table} "
+            f"WHERE vehicle_id IS NOT NULL AND {col} IS NOT NULL GROUP BY 1, 2) WHERE rn = 1)")
+
+
+FLEET_DIMENSION_SQL = f"""
+WITH ids AS (SELECT vehicle_id FROM vehicle WHERE vehicle_id IS NOT NULL
+             UNION SELECT vehicle_id FROM gps WHERE vehicle_id IS NOT NULL),
+span AS (SELECT vehicle_id, min(timestamp) AS first_seen, max(timestamp) AS last_seen FROM (
+           SELECT vehicle_id, timestamp FROM vehicle UNION ALL SELECT vehicle_id, timestamp FROM gps)
+         WHERE vehicle_id IS NOT NULL GROUP BY 1)
+SELECT ids.vehicle_id, mk.make, md.model, yr.year, ft.fuelType, vt.vehicleType, span.first_seen, span.last_seen
+FROM ids LEFT JOIN {_mode_sql("vehicle", "make")} mk USING (vehicle_id)
+LEFT JOIN {_mode_sql("vehicle", "model")} md USING (vehicle_id)
+LEFT JOIN {_mode_sql("vehicle", "year")} yr USING (vehicle_id)
+LEFT JOIN {_mode_sql("vehicle", "fuelType")} ft USING (vehicle_id)
+LEFT JOIN {_mode_sql("gps", "vehicleType")} vt USING (vehicle_id)
+LEFT JOIN span USING (vehicle_id)
+"""
+
+TOP_SPEED_VEHICLES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY avg_speed DESC, vehicle_id) AS INTEGER) AS rank, vehicle_id,
+       n_readings, avg_speed
+FROM (SELECT vehicle_id, count(*) AS n_readings, avg(speed) AS avg_speed FROM vehicle
+      WHERE vehicle_id IS NOT NULL AND speed IS NOT NULL GROUP BY 1 HAVING count(*) >= 20)
+QUALIFY rank <= 10
+"""
+
+SPEED_OUTLIERS_SQL = """
+WITH r AS (SELECT id, vehicle_id, timestamp, speed FROM vehicle WHERE vehicle_id IS NOT NULL AND speed IS NOT NULL),
+s AS (SELECT vehicle_id, avg(speed) AS vehicle_mean, stddev_pop(speed) AS vehicle_sd FROM r GROUP BY 1)
+SELECT r.id, r.vehicle_id, r.timestamp, r.speed, s.vehicle_mean, s.vehicle_sd,
+       (r.speed - s.vehicle_mean) / s.vehicle_sd AS z_score
+FROM r JOIN s USING (vehicle_id)
+WHERE s.vehicle_sd > 0 AND abs(r.speed - s.vehicle_mean) > 3 * s.vehicle_sd
+"""
+
+FLEET_MIX_CUBE_SQL = """
+SELECT make, fuelType, year, CAST(grouping(make, fuelType, year) AS INTEGER) AS grouped_mask,
+       count(*) AS n_readings, count(DISTINCT vehicle_id) AS n_vehicles, avg(speed) AS avg_speed
+FROM vehicle WHERE vehicle_id IS NOT NULL
+GROUP BY CUBE (make, fuelType, year)
+"""
+
+VEHICLE_LAST_SEEN_REFERENCE_SQL = """
+SELECT vehicle_id, count(*) AS n_readings, min(timestamp) AS first_seen, max(timestamp) AS last_seen,
+       max(CASE WHEN rn = 1 THEN speed END) AS last_speed
+FROM (SELECT *, row_number() OVER (PARTITION BY vehicle_id
+                                   ORDER BY timestamp DESC NULLS LAST, id DESC NULLS LAST) AS rn FROM vehicle)
+WHERE vehicle_id IS NOT NULL
+GROUP BY 1
+"""
+
+VEHICLE_LATEST_STATE_SQL = f"""
+SELECT vehicle_id, timestamp, id, speed, direction, {lat_sql("location")} AS lat, {lon_sql("location")} AS lon,
+       n_readings
+FROM (SELECT *, row_number() OVER (PARTITION BY vehicle_id ORDER BY timestamp DESC, id DESC NULLS LAST) AS rn,
+             count(*) OVER (PARTITION BY vehicle_id) AS n_readings
+      FROM vehicle WHERE {_USABLE})
+WHERE rn = 1
+"""

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from citypulse.feeds import FEED_ORDER, FEEDS, VEHICLE_SCHEMA, feed_for_table
 from citypulse.operators import incidents, quality, ticks, traffic, vehicles, zones
 from citypulse.operators.messages import decode_payloads
+from citypulse.reference_sql import date_sql, lat_sql, lon_sql, zone_sql
 from citypulse.session import new_run_dir
 from citypulse.sinks import catalog
 from citypulse.sinks.catalog import DEFAULT_DATABASE, create_database, register_table
@@ -293,3 +294,44 @@ def merge_by_id(target: DataFrame, source: DataFrame) -> DataFrame:
                .select(*cols))
     kept = target.join(winners.select("id"), "id", "left_anti")
     return kept.select(*cols).unionByName(winners)
+
+
+# Reference SQL (DuckDB) of the jobs whose stored result can be stated from the input tables.
+_VEHICLE_COLS = ", ".join(VEHICLE_SCHEMA.fieldNames())
+
+VEHICLE_ROWS_SQL = "SELECT * FROM vehicle"
+
+VEHICLE_BY_DATE_SQL = f"SELECT *, {date_sql('timestamp')} AS event_date FROM vehicle"
+
+REPROCESSED_DAYS_SQL = f"""
+WITH v AS (SELECT *, {date_sql("timestamp")} AS event_date FROM vehicle),
+x AS (SELECT {_VEHICLE_COLS}, {date_sql("timestamp")} AS event_date FROM vehicle_ext)
+SELECT * FROM v
+WHERE (event_date IS NOT NULL AND event_date NOT IN (SELECT event_date FROM x WHERE event_date IS NOT NULL))
+   OR (event_date IS NULL AND NOT EXISTS (SELECT 1 FROM x WHERE event_date IS NULL))
+UNION ALL SELECT * FROM x
+"""
+
+WIDENED_VEHICLE_SQL = """
+SELECT *, CAST(NULL AS INTEGER) AS batteryLevel, CAST(NULL AS DOUBLE) AS odometerKm FROM vehicle
+UNION ALL SELECT * FROM vehicle_ext
+"""
+
+PROMOTED_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS n_rows, count(DISTINCT id) AS n_distinct_id, "
+    f"count(*) FILTER (WHERE id IS NULL) AS n_null_id, min(timestamp) AS min_timestamp, "
+    f"max(timestamp) AS max_timestamp FROM {t}" for t in FEED_ORDER)
+
+TABLE_INVENTORY_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, CAST({len(FEEDS[t].columns)} AS INTEGER) AS n_columns, count(*) AS n_rows "
+    f"FROM {t}" for t in FEED_ORDER)
+
+VEHICLE_POSITIONS_SILVER_SQL = f"""
+SELECT DISTINCT id, vehicle_id, timestamp, lat, lon, {zone_sql("lat")} AS zone_lat, {zone_sql("lon")} AS zone_lon, speed
+FROM (SELECT *, {lat_sql("location")} AS lat, {lon_sql("location")} AS lon FROM vehicle WHERE id IS NOT NULL)
+"""
+
+
+def gold_marts_sql(mart_sql: dict[str, str]) -> str:
+    """Row counts of the five marts, given each mart's own reference statement."""
+    return " UNION ALL ".join(f"SELECT '{m}' AS mart, count(*) AS n_rows FROM ({mart_sql[m]})" for m in MART_BUILDERS)

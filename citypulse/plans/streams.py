@@ -181,3 +181,21 @@ def replay_journeys_to_topics(spark: SparkSession, tables_dir: str) -> DataFrame
             F.min("timestamp").alias("first_event_time"), F.max("timestamp").alias("last_event_time"))
             .select(F.lit(feed.topic).alias("topic"), "*"))
     return reduce(DataFrame.unionByName, summary)
+
+
+# Reference SQL (DuckDB) of the streaming jobs' final results, all input read in one trigger.
+DEDUPLICATED_VEHICLE_SQL = "SELECT DISTINCT * FROM vehicle WHERE id IS NOT NULL"
+
+VEHICLE_WEATHER_TICKS_SQL = """
+SELECT v.vehicle_id, v.timestamp, v.id AS vehicle_row_id, v.speed, w.id AS weather_row_id, w.temperature,
+       w.weatherCondition
+FROM vehicle v JOIN weather w ON v.vehicle_id = w.vehicle_id AND v.timestamp = w.timestamp
+"""
+
+INCIDENT_COUNTS_SQL = """
+SELECT ws AS window_start, ws + INTERVAL 10 MINUTE AS window_end, type, count(*) AS n_incidents,
+       count(*) FILTER (WHERE status = 'Active') AS n_active
+FROM (SELECT type, status, time_bucket(INTERVAL 10 MINUTE, timezone('UTC', timestamp)) AS ws FROM emergency
+      WHERE type IS NOT NULL AND type <> 'None' AND timestamp IS NOT NULL)
+GROUP BY 1, 2, 3
+"""
