@@ -19,7 +19,7 @@ def create_database(spark: SparkSession, database: str = DEFAULT_DATABASE,
 
 def table_location(spark: SparkSession, database: str, table: str) -> str | None:
     """Storage location of a registered table, None if it is not registered."""
-    if not spark.catalog.tableExists(table, database):
+    if not spark.catalog.tableExists(f"`{database}`.`{table}`"):
         return None
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED `{database}`.`{table}`").collect()
     for row in rows:

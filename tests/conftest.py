@@ -8,7 +8,8 @@ sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
 
 def data_root() -> Path:
-    """Folder holding the sf0.001, sf0.01 and sf0.1 table folders, from TEST_DATA_DIR."""
+    """Folder holding the sf0.001, sf0.01 and sf0.1 table folders (and the odd-rows copy), from
+    TEST_DATA_DIR."""
     return Path(os.environ["TEST_DATA_DIR"])
 
 
