@@ -3,6 +3,7 @@
 from citypulse.functions.geo import (
     haversine_km,
     position_struct,
+    positioned_rows,
     with_position,
     with_zone,
     zone_index,
@@ -21,6 +22,7 @@ __all__ = [
     "is_real_incident",
     "is_wellformed_base64",
     "position_struct",
+    "positioned_rows",
     "seconds_between",
     "strip_whitespace",
     "utc_date",

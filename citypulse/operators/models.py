@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citypulse.functions.geo import with_position
+from citypulse.functions.geo import positioned_rows
 from citypulse.functions.text import is_real_incident
 from citypulse.operators.ticks import TICK, one_row_per_tick
 
@@ -102,8 +102,8 @@ def zone_flow_pagerank(flows: DataFrame, damping: float = 0.85, tol: float = 1e-
 
 def incident_positions(emergency: DataFrame) -> DataFrame:
     """Real incident reports with a position."""
-    return with_position(emergency.where(is_real_incident(F.col("type"))).select("id", "type", "vehicle_id", "location")) \
-        .where(F.col("lat").isNotNull())
+    return positioned_rows(emergency.where(is_real_incident(F.col("type"))).select("id", "type", "vehicle_id",
+                                                                                    "location"))
 
 
 def incident_kmeans_hotspots(emergency: DataFrame, k: int = 8, seed: int = 7, max_iter: int = 50) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from citypulse.functions.geo import haversine_km, with_position, with_zone
+from citypulse.functions.geo import haversine_km, positioned_rows, with_position, with_zone
 from citypulse.functions.time import utc_date, utc_hour
 from citypulse.operators.sequences import running_aggregate, with_previous
 from citypulse.reference_sql import date_sql, lat_sql, lon_sql, zone_sql
@@ -32,8 +32,7 @@ def trip_paths(vehicle: DataFrame) -> DataFrame:
     the day concatenates its hour chunks in hour order. No task ever sorts more than one hour of
     one vehicle, and the final array is bounded by one vehicle-day.
     """
-    rows = with_position(_usable(vehicle).select("vehicle_id", "timestamp", "id", "location")) \
-        .where(F.col("lat").isNotNull()) \
+    rows = positioned_rows(_usable(vehicle).select("vehicle_id", "timestamp", "id", "location")) \
         .withColumn("trip_date", utc_date(F.col("timestamp"))) \
         .withColumn("hour", utc_hour(F.col("timestamp")))
     point = F.struct(F.col("timestamp").alias("t"), F.col("id").isNull().alias("n"), F.col("id").alias("i"),
@@ -58,7 +57,7 @@ def trip_summary(vehicle: DataFrame) -> DataFrame:
     totals = rows.groupBy("vehicle_id", "trip_date").agg(
         F.min("timestamp").alias("start_time"), F.max("timestamp").alias("end_time"),
         F.count(F.lit(1)).alias("n_points"), F.avg("speed").alias("avg_speed"))
-    pos = with_position(rows).where(F.col("lat").isNotNull())
+    pos = positioned_rows(rows)
     pairs = with_previous(pos, ["vehicle_id", "trip_date"], reading_order(), ["lat", "lon"],
                           utc_hour(F.col("timestamp")))
     dist = (pairs.withColumn("d", haversine_km(F.col("prev_lat"), F.col("prev_lon"), F.col("lat"), F.col("lon")))
@@ -88,8 +87,8 @@ def vehicle_sessions(vehicle: DataFrame, gap_minutes: int = 10) -> DataFrame:
 
 def zone_transition_flows(vehicle: DataFrame, cell_deg: float = 0.1) -> DataFrame:
     """Origin-destination counts between zones over consecutive positioned readings."""
-    rows = with_zone(with_position(_usable(vehicle).select("id", "vehicle_id", "timestamp", "location")),
-                     cell_deg=cell_deg).where(F.col("lat").isNotNull())
+    rows = with_zone(positioned_rows(_usable(vehicle).select("id", "vehicle_id", "timestamp", "location")),
+                     cell_deg=cell_deg)
     pairs = with_previous(rows, ["vehicle_id"], reading_order(), ["zone_lat", "zone_lon"],
                           utc_hour(F.col("timestamp")))
     moves = pairs.where(F.col("prev_zone_lat").isNotNull() & (

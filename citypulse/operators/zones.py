@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from citypulse.functions.geo import with_position, with_zone
+from citypulse.functions.geo import positioned_rows, with_zone
 from citypulse.functions.text import is_real_incident, strip_whitespace
 from citypulse.functions.time import utc_hour
 from citypulse.reference_sql import hour_sql, label_sql, lat_sql, lon_sql, real_incident_sql, zone_sql
@@ -18,8 +18,7 @@ from citypulse.reference_sql import hour_sql, label_sql, lat_sql, lon_sql, real_
 
 def positioned(df: DataFrame, cols: list[str], cell_deg: float = 0.1) -> DataFrame:
     """Rows of `df` that have a position, with `lat`, `lon`, `zone_lat`, `zone_lon` added."""
-    return with_zone(with_position(df.select(*cols, "location")), cell_deg=cell_deg) \
-        .where(F.col("lat").isNotNull())
+    return with_zone(positioned_rows(df.select(*cols, "location")), cell_deg=cell_deg)
 
 
 def avg_speed_by_zone(vehicle: DataFrame, cell_deg: float = 0.1) -> DataFrame:

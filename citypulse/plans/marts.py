@@ -7,8 +7,13 @@ returns the result as a lazy DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from citypulse.operators import dashboard, incidents, journeys, models, quality, ticks, traffic, vehicles, zones
+from citypulse.feeds import feed_for_topic
+from citypulse.functions.geo import with_position, with_zone
+from citypulse.operators.messages import decode_by_topic
+from citypulse.reference_sql import lat_sql, lon_sql, zone_sql
 from citypulse.sources.tables import read_table
 
 
@@ -187,3 +192,28 @@ def incident_kmeans_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
 def incident_risk_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.incident_risk_classifier(_t(spark, tables_dir, "vehicle"), _t(spark, tables_dir, "weather"),
                                            _t(spark, tables_dir, "emergency"))
+
+
+def vehicle_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vehicle row with `lat` and `lon` parsed from `location` (NULL without a position)."""
+    return with_position(_t(spark, tables_dir, "vehicle"))
+
+
+def vehicle_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vehicle row with its position and 0.1-degree grid zone (NULL without a position)."""
+    return with_zone(with_position(_t(spark, tables_dir, "vehicle")))
+
+
+def decode_topic(spark: SparkSession, tables_dir: str, topic: str = "vehicle_data") -> DataFrame:
+    """Batch decode of one topic's messages with its feed schema: one row per message."""
+    feed_for_topic(topic)
+    messages = _t(spark, tables_dir, "feed_messages").where(F.col("topic") == topic)
+    return decode_by_topic(messages, topic)
+
+
+# Reference SQL (DuckDB) of the position queries.
+VEHICLE_POSITIONS_SQL = f"SELECT *, {lat_sql('location')} AS lat, {lon_sql('location')} AS lon FROM vehicle"
+
+VEHICLE_ZONES_SQL = f"""
+SELECT *, {zone_sql("lat")} AS zone_lat, {zone_sql("lon")} AS zone_lon FROM ({VEHICLE_POSITIONS_SQL})
+"""

@@ -148,16 +148,13 @@ def catalog_table_inventory(spark: SparkSession, tables_dir: str, database: str
     """Registers the five feed tables and lists them with their sizes through the catalog and SQL."""
     root = new_run_dir(spark, "inventory")
     register_feed_tables(spark, tables_dir, root, database)
-    register_feed_tables_again = {t: register_table(spark, database, t, spark.table(f"`{database}`.`{t}`").schema,
-                                                    f"{root}/{t}") for t in FEED_ORDER}
-    parts = []
-    listed = set(catalog.list_tables(spark, database))
+    # Registering again at the same locations changes nothing.
     for table in FEED_ORDER:
-        if table not in listed or table not in register_feed_tables_again:
-            continue
-        n_cols = len(spark.table(f"`{database}`.`{table}`").columns)
-        parts.append(spark.sql(f"SELECT '{table}' AS table_name, CAST({n_cols} AS INT) AS n_columns, "
-                               f"count(*) AS n_rows FROM `{database}`.`{table}`"))
+        register_table(spark, database, table, spark.table(f"`{database}`.`{table}`").schema, f"{root}/{table}")
+    listed = set(catalog.list_tables(spark, database))
+    parts = [spark.sql(f"SELECT '{t}' AS table_name, CAST({len(spark.table(f'`{database}`.`{t}`').columns)} AS INT) "
+                       f"AS n_columns, count(*) AS n_rows FROM `{database}`.`{t}`")
+             for t in FEED_ORDER if t in listed]
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -168,7 +165,7 @@ def catalog_sql_query(spark: SparkSession, tables_dir: str, database: str = DEFA
     create_database(spark, database)
     df = read_table(spark, tables_dir, "vehicle")
     df.write.mode("error").parquet(f"{root}/vehicle")
-    name = register_table(spark, database, "vehicle", df.schema, f"{root}/vehicle", repoint=True)
+    register_table(spark, database, "vehicle", df.schema, f"{root}/vehicle", repoint=True)
     return spark.sql(vehicles.VEHICLE_LAST_SEEN_SQL.format(table=f"`{database}`.`vehicle`"))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from citypulse.functions.geo import with_position, with_zone
+from citypulse.functions.geo import positioned_rows, with_zone
 from citypulse.functions.text import is_real_incident
 from citypulse.operators.vehicles import latest_reading, merge_latest, state_rows
 from citypulse.sinks import fs
@@ -116,8 +116,7 @@ def zone_vehicle_stream(vehicle: DataFrame, table: ChangelogTable, checkpoint: s
                         trigger: dict | None = None, cell_deg: float = 0.1) -> StreamingQuery:
     """Running per-(zone, vehicle) totals in update mode; `zone_speed_mart` folds them into the
     average-speed-by-zone mart with exact distinct vehicle counts."""
-    rows = with_zone(with_position(vehicle.select("vehicle_id", "location", "speed")), cell_deg=cell_deg) \
-        .where(F.col("lat").isNotNull())
+    rows = with_zone(positioned_rows(vehicle.select("vehicle_id", "location", "speed")), cell_deg=cell_deg)
     totals = rows.groupBy("zone_lat", "zone_lon", "vehicle_id").agg(
         F.count(F.lit(1)).alias("n_readings"), F.sum("speed").alias("speed_sum"),
         F.count("speed").alias("speed_n"))
