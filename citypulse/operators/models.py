@@ -58,46 +58,69 @@ def speed_weather_regression(vehicle: DataFrame, weather: DataFrame) -> DataFram
 
 
 def zone_flow_pagerank(flows: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-                       max_iter: int = 1000) -> DataFrame:
+                       max_iter: int = 1000, checkpoint_every: int = 10) -> DataFrame:
     """PageRank of zones over the weighted transition graph `flows` (from `zone_transition_flows`).
 
     r(v) = (1 - d)/N + d * (sum_u r(u) w(u,v) / W(u) + sum over dangling u of r(u)/N), iterated
-    from the uniform vector until the summed absolute change is below `tol`. Each iteration is a
-    join of ranks to edges and an aggregation by target; each iteration's ranks are checkpointed
-    into the session's checkpoint folder to cut lineage.
+    from the uniform vector until the summed absolute change is below `tol`.
+
+    Each zone's outgoing edges are kept as an adjacency list (bounded by its neighbours), built
+    once and checkpointed, and travels with each zone's rank row. An iteration is one pass over
+    the ranks: every zone emits its own row and one contribution per out-edge, aggregated by
+    target zone (one shuffle). The previous ranks appear once in each iteration's plan, so plans
+    grow linearly; they are cached per iteration and
+    checkpointed into the session's checkpoint folder every `checkpoint_every` iterations. One
+    small aggregate per iteration returns both the change and the next dangling mass.
     """
     spark: SparkSession = flows.sparkSession
-    edges = flows.select(F.struct(F.col("from_zone_lat").alias("lat"), F.col("from_zone_lon").alias("lon")).alias("u"),
-                         F.struct(F.col("to_zone_lat").alias("lat"), F.col("to_zone_lon").alias("lon")).alias("v"),
-                         F.col("n_transitions").cast("double").alias("w"))
-    out_w = edges.groupBy("u").agg(F.sum("w").alias("out_weight"))
-    edges = edges.join(out_w, "u").select("u", "v", (F.col("w") / F.col("out_weight")).alias("p")).checkpoint()
-    nodes = edges.select(F.col("u").alias("z")).union(edges.select(F.col("v").alias("z"))).distinct()
+    zone_u = F.struct(F.col("from_zone_lat").alias("lat"), F.col("from_zone_lon").alias("lon"))
+    zone_v = F.struct(F.col("to_zone_lat").alias("lat"), F.col("to_zone_lon").alias("lon"))
+    edges = flows.select(zone_u.alias("u"), zone_v.alias("v"), F.col("n_transitions").cast("double").alias("w"))
+    adjacency = (edges.groupBy("u")
+                 .agg(F.collect_list(F.struct("v", "w")).alias("out"), F.sum("w").alias("out_weight"))
+                 .select(F.col("u").alias("z"),
+                         F.transform("out", lambda e: F.struct(e["v"].alias("v"),
+                                                               (e["w"] / F.col("out_weight")).alias("p"))).alias("out")))
+    nodes = (adjacency.select("z").union(edges.select(F.col("v").alias("z"))).distinct()
+             .join(adjacency, "z", "left")
+             .select("z", F.coalesce("out", F.array().cast("array<struct<v:struct<lat:bigint,lon:bigint>,p:double>>"))
+                     .alias("out"))).checkpoint()
     n_nodes = nodes.count()
     if n_nodes == 0:
         return spark.createDataFrame([], "zone_lat bigint, zone_lon bigint, rank double")
-    has_out = out_w.select(F.col("u").alias("z"), F.lit(True).alias("has_out"))
-    ranks = (nodes.join(has_out, "z", "left")
-             .select("z", F.coalesce("has_out", F.lit(False)).alias("has_out"),
-                     F.lit(1.0 / n_nodes).alias("r"))).checkpoint()
+    # Rank rows carry their zone's adjacency list, so an iteration needs no join.
+    ranks = nodes.select("z", "out", F.lit(1.0 / n_nodes).alias("r")).checkpoint()
+    dangling = ranks.where(F.size("out") == 0).select(F.coalesce(F.sum("r"), F.lit(0.0))).first()[0]
     base = (1.0 - damping) / n_nodes
-    for _ in range(max_iter):
-        # Dangling mass is a scalar subquery over the previous (materialised) ranks.
-        dangling = ranks.where(~F.col("has_out")).select(F.coalesce(F.sum("r"), F.lit(0.0))).scalar()
-        incoming = (edges.join(ranks.select(F.col("z").alias("u"), "r"), "u")
-                    .groupBy(F.col("v").alias("z")).agg(F.sum(F.col("r") * F.col("p")).alias("inflow")))
-        new = (ranks.join(incoming, "z", "left")
-               .select("z", "has_out", F.col("r").alias("old"),
-                       (F.lit(base) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0))
-                                                        + dangling / F.lit(float(n_nodes)))).alias("r")))
-        # Materialise each iteration in the checkpoint folder: the next one reads files, lineage
-        # stays one step long, and a lost executor costs one iteration at most.
-        new = new.checkpoint(eager=True)
-        ranks = new.drop("old")
-        delta = new.select(F.sum(F.abs(F.col("r") - F.col("old")))).first()[0]
-        if delta < tol:
+    cached: list[DataFrame] = []
+    for it in range(1, max_iter + 1):
+        own = F.array(F.struct(F.col("z").alias("t"), F.lit(0.0).alias("c"), F.col("r").alias("old"),
+                               F.col("out").alias("out")))
+        sent = F.transform("out", lambda e: F.struct(e["v"].alias("t"), (F.col("r") * e["p"]).alias("c"),
+                                                     F.lit(None).cast("double").alias("old"),
+                                                     F.lit(None).cast(nodes.schema["out"].dataType).alias("out")))
+        emitted = ranks.select(F.explode(F.concat(own, sent)).alias("e"))
+        spread = F.lit(float(dangling) / n_nodes)
+        new = (emitted.groupBy(F.col("e.t").alias("z"))
+               .agg(F.sum("e.c").alias("inflow"), F.max("e.old").alias("old"),
+                    F.first("e.out", ignorenulls=True).alias("out"))
+               .select("z", "out", "old", (F.lit(base) + F.lit(damping) * (F.col("inflow") + spread)).alias("r")))
+        new = new.checkpoint(eager=True) if it % checkpoint_every == 0 else new.cache()
+        cached.append(new)
+        stats = new.agg(F.sum(F.abs(F.col("r") - F.col("old"))).alias("delta"),
+                        F.coalesce(F.sum(F.when(F.size("out") == 0, F.col("r"))), F.lit(0.0)).alias("dangling")).first()
+        ranks, dangling = new.select("z", "out", "r"), stats["dangling"]
+        if it % checkpoint_every == 0:
+            for old in cached[:-1]:
+                old.unpersist()
+            cached = cached[-1:]
+        if stats["delta"] < tol:
             break
-    return ranks.select(F.col("z.lat").alias("zone_lat"), F.col("z.lon").alias("zone_lon"), "r").withColumnRenamed("r", "rank")
+    result = ranks.select(F.col("z.lat").alias("zone_lat"), F.col("z.lon").alias("zone_lon"),
+                          F.col("r").alias("rank")).checkpoint()
+    for old in cached:
+        old.unpersist()
+    return result
 
 
 def incident_positions(emergency: DataFrame) -> DataFrame:
