@@ -99,12 +99,18 @@ def read_validated(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.schema(FEEDS[table].schema).option("recursiveFileLookup", "true").parquet(f"{root}/raw/{table}")
 
 
-def quarantine_stream(spark: SparkSession, source: TopicSource, root: str, trigger: dict | None = None):
-    """Starts the validating ingest of the five feed topics into `root`."""
+def quarantine_stream(spark: SparkSession, source: TopicSource, root: str, trigger: dict | None = None,
+                      max_files_per_trigger: int = 256):
+    """Starts the validating ingest of the five feed topics into `root`.
+
+    Each micro-batch is cached while it is routed to the quarantine and the five raw tables, so
+    its size is bounded by `max_files_per_trigger`.
+    """
     from citypulse.sources.tables import stream_location
 
     folder, pattern = stream_location(spark, source.path)
-    reader = spark.readStream.schema(ENVELOPE_SCHEMA).format(source.fmt)
+    reader = (spark.readStream.schema(ENVELOPE_SCHEMA).format(source.fmt)
+              .option("maxFilesPerTrigger", str(max_files_per_trigger)))
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     messages = reader.load(folder).where(F.col("topic").isin(*quality.FEED_TOPICS))

@@ -65,18 +65,25 @@ def with_event_date(df: DataFrame, ts: str = "timestamp", name: str = "event_dat
     return df.withColumn(name, utc_date(F.col(ts)))
 
 
-def write_partitioned(df: DataFrame, path: str, by: str = "event_date", mode: str = "error",
-                      fmt: str = "parquet") -> None:
-    """Writes one folder per value of `by`; NULL values go to Spark's default partition.
+def _clustered(df: DataFrame, by: str, order_by: str | None) -> DataFrame:
+    """Rows range-partitioned by (`by`, `order_by`): each task writes files for one or two
+    partition values, and a value holding a large share of the rows (a busy day) is split over
+    many tasks by time instead of landing in one. Files also come out clustered by time, which
+    keeps their min/max statistics narrow for later filters."""
+    keys = [F.col(by)] + ([F.col(order_by)] if order_by else [])
+    return df.repartitionByRange(*keys)
 
-    Rows are first clustered by the partition value so each task writes few files.
-    """
-    (df.repartition(F.col(by)).write.format(fmt).mode(mode).partitionBy(by).save(path))
+
+def write_partitioned(df: DataFrame, path: str, by: str = "event_date", mode: str = "error",
+                      fmt: str = "parquet", order_by: str | None = "timestamp") -> None:
+    """Writes one folder per value of `by`; NULL values go to Spark's default partition."""
+    _clustered(df, by, order_by).write.format(fmt).mode(mode).partitionBy(by).save(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, by: str = "event_date", fmt: str = "parquet") -> None:
+def overwrite_partitions(df: DataFrame, path: str, by: str = "event_date", fmt: str = "parquet",
+                         order_by: str | None = "timestamp") -> None:
     """Replaces exactly the partitions whose values occur in `df`; other folders are untouched."""
-    (df.repartition(F.col(by)).write.format(fmt).mode("overwrite")
+    (_clustered(df, by, order_by).write.format(fmt).mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(by).save(path))
 
 

@@ -12,7 +12,7 @@ chaining two aggregations instead of keeping sets of ids in state.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -92,11 +92,13 @@ class ChangelogTable:
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.path))
 
     def current(self, spark: SparkSession) -> DataFrame:
+        """The latest row per key, as one aggregation combined map-side."""
         changes = spark.read.parquet(self.path)
         cols = [c for c in changes.columns if c != "batch_id"]
-        w = Window.partitionBy(*self.keys).orderBy(F.desc("batch_id"))
-        return (changes.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1)
-                .select(*cols))
+        values = [c for c in cols if c not in self.keys]
+        latest = F.max(F.struct(F.col("batch_id"), *[F.col(c) for c in values])).alias("__latest")
+        return changes.groupBy(*self.keys).agg(latest).select(
+            *[F.col(c) if c in self.keys else F.col(f"__latest.{c}").alias(c) for c in cols])
 
 
 def incident_counts_stream(emergency: DataFrame, table: ChangelogTable, checkpoint: str,
