@@ -13,15 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from citypulse.feeds import FEED_ORDER, FEEDS, VEHICLE_SCHEMA, feed_for_table
-from citypulse.operators import incidents, quality, ticks, traffic, vehicles, zones
+from citypulse.feeds import FEED_ORDER, FEEDS, VEHICLE_SCHEMA
+from citypulse.operators import incidents, ticks, traffic, vehicles, zones
 from citypulse.operators.messages import decode_payloads
 from citypulse.reference_sql import date_sql, lat_sql, lon_sql, zone_sql
-from citypulse.session import new_run_dir
+from citypulse.session import new_run_dir, utc_job
 from citypulse.sinks import catalog
 from citypulse.sinks.catalog import DEFAULT_DATABASE, create_database, register_table
 from citypulse.sinks.files import export_files, export_jdbc, overwrite_partitions, with_event_date, write_partitioned
-from citypulse.sources.tables import read_table, read_table_stream, table_path
+from citypulse.sources.tables import read_table, table_path
 from citypulse.sources.topics import TopicSource
 from citypulse.streaming.ingest import FeedLayout, ingest_feed, promote_tables, run_feeds
 
@@ -30,29 +30,40 @@ def _topic_source(tables_dir: str) -> TopicSource:
     return TopicSource(path=table_path(tables_dir, "feed_messages"))
 
 
+@utc_job
 def ingest(spark: SparkSession, tables_dir: str, table: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Both hops for one feed over the messages in `tables_dir`; returns the warehouse table."""
     layout = FeedLayout(new_run_dir(spark, f"ingest-{table}"))
     return ingest_feed(spark, table, _topic_source(tables_dir), layout, database, repoint=True)
 
 
+@utc_job
 def ingest_vehicle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicle topic through both hops into process_data.vehicle."""
     return ingest(spark, tables_dir, "vehicle")
 
 
+@utc_job
 def ingest_gps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """GPS topic through both hops into process_data.gps."""
     return ingest(spark, tables_dir, "gps")
 
 
+@utc_job
 def ingest_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Camera topic through both hops into process_data.traffic."""
     return ingest(spark, tables_dir, "traffic")
 
 
+@utc_job
 def ingest_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weather topic through both hops into process_data.weather."""
     return ingest(spark, tables_dir, "weather")
 
 
+@utc_job
 def ingest_emergency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incident topic through both hops into process_data.emergency."""
     return ingest(spark, tables_dir, "emergency")
 
 
@@ -69,6 +80,7 @@ def _landing_report(spark: SparkSession, database: str, label: str) -> DataFrame
     return reduce(DataFrame.unionByName, parts)
 
 
+@utc_job
 def run_all_feeds(spark: SparkSession, tables_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """All five feeds through both hops in one application; what landed per feed."""
     layout = FeedLayout(new_run_dir(spark, "all-feeds"))
@@ -76,6 +88,7 @@ def run_all_feeds(spark: SparkSession, tables_dir: str, database: str = DEFAULT_
     return _landing_report(spark, database, "feed")
 
 
+@utc_job
 def promote_raw_to_warehouse(spark: SparkSession, tables_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Hop 2 over the given raw tables: stream each into its registered warehouse table."""
     layout = FeedLayout(new_run_dir(spark, "promote"))
@@ -96,6 +109,7 @@ def promote_raw_to_warehouse(spark: SparkSession, tables_dir: str, database: str
     return reduce(DataFrame.unionByName, parts)
 
 
+@utc_job
 def warehouse_schema_merge(spark: SparkSession, tables_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Appends vehicle rows, then the wider vehicle_ext batch, to the vehicle warehouse table.
 
@@ -131,6 +145,7 @@ def append_with_new_columns(spark: SparkSession, layout: FeedLayout, table: str,
     return spark.table(f"`{database}`.`{table}`")
 
 
+@utc_job
 def register_feed_tables(spark: SparkSession, tables_dir: str, root: str,
                          database: str = DEFAULT_DATABASE) -> dict[str, str]:
     """Stores a copy of each feed table under `root` and registers it as an external table."""
@@ -144,6 +159,7 @@ def register_feed_tables(spark: SparkSession, tables_dir: str, root: str,
     return names
 
 
+@utc_job
 def catalog_table_inventory(spark: SparkSession, tables_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Registers the five feed tables and lists them with their sizes through the catalog and SQL."""
     root = new_run_dir(spark, "inventory")
@@ -158,6 +174,7 @@ def catalog_table_inventory(spark: SparkSession, tables_dir: str, database: str
     return reduce(DataFrame.unionByName, parts)
 
 
+@utc_job
 def catalog_sql_query(spark: SparkSession, tables_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Registers vehicle as `process_data.vehicle` and answers "when was each vehicle last seen"
     in SQL through that name."""
@@ -169,6 +186,7 @@ def catalog_sql_query(spark: SparkSession, tables_dir: str, database: str = DEFA
     return spark.sql(vehicles.VEHICLE_LAST_SEEN_SQL.format(table=f"`{database}`.`vehicle`"))
 
 
+@utc_job
 def vehicle_positions_silver(spark: SparkSession, tables_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Cleaned vehicle readings, one row per record id, stored and registered as a silver table.
 
@@ -197,6 +215,7 @@ MART_BUILDERS = {
 }
 
 
+@utc_job
 def build_gold_marts(spark: SparkSession, tables_dir: str, database: str = DEFAULT_DATABASE,
                      root: str | None = None) -> DataFrame:
     """Builds the five dashboard marts and stores each as a registered table, replacing earlier
@@ -215,6 +234,7 @@ def build_gold_marts(spark: SparkSession, tables_dir: str, database: str = DEFAU
     return reduce(DataFrame.unionByName, parts)
 
 
+@utc_job
 def export_marts_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exports the speed-by-zone mart as CSV with a header and reads it back typed."""
     mart = zones.avg_speed_by_zone(read_table(spark, tables_dir, "vehicle"))
@@ -223,6 +243,7 @@ def export_marts_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(mart.schema).option("header", "true").csv(path)
 
 
+@utc_job
 def export_jdbc_mart(spark: SparkSession, tables_dir: str, url: str | None = None,
                      table: str = "weather_traffic_summary", mode: str = "overwrite") -> DataFrame:
     """Loads the driving-conditions mart into a relational table and reads it back.
@@ -240,6 +261,7 @@ def export_jdbc_mart(spark: SparkSession, tables_dir: str, url: str | None = Non
     return back.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in mart.schema.fields])
 
 
+@utc_job
 def write_partitioned_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vehicle readings stored partitioned by UTC event date, read back."""
     path = f"{new_run_dir(spark, 'by-date')}/vehicle"
@@ -247,6 +269,7 @@ def write_partitioned_by_date(spark: SparkSession, tables_dir: str) -> DataFrame
     return spark.read.parquet(path)
 
 
+@utc_job
 def overwrite_day_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reprocesses days: vehicle_ext replaces exactly the date partitions it contains."""
     path = f"{new_run_dir(spark, 'reprocess')}/vehicle"
@@ -256,6 +279,7 @@ def overwrite_day_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+@utc_job
 def upsert_warehouse_by_id(spark: SparkSession, tables_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Merges newly decoded vehicle messages into the warehouse vehicle table by record id.
 

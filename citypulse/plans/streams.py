@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from citypulse.feeds import ENVELOPE_SCHEMA, FEED_ORDER, FEEDS
 from citypulse.operators import journeys, quality
 from citypulse.operators.messages import decode_payloads, json_encode_keyed
-from citypulse.session import new_run_dir
+from citypulse.session import new_run_dir, utc_job
 from citypulse.sinks.catalog import DEFAULT_DATABASE, create_database
 from citypulse.sinks.files import start_append_stream
 from citypulse.sinks.topics import publish
@@ -28,14 +28,18 @@ def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table_stream(spark, table_path(tables_dir, name), schema)
 
 
+@utc_job
 def traffic_density_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly camera density on the traffic stream, each hour appended once the 2-minute watermark passes it."""
     root = new_run_dir(spark, "density-stream")
     q = jobs.traffic_density_stream(_stream(spark, tables_dir, "traffic"), f"{root}/out", f"{root}/checkpoint")
     jobs.run_bounded(q)
     return spark.read.parquet(f"{root}/out")
 
 
+@utc_job
 def stream_dedup_within_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicle stream with redelivered records dropped by id, state bounded by the watermark, in a silver table."""
     root = new_run_dir(spark, "dedup-stream")
     q = start_append_stream(jobs.dedup_within_watermark(_stream(spark, tables_dir, "vehicle")),
                             f"{root}/silver", f"{root}/checkpoint", trigger={"availableNow": True})
@@ -43,7 +47,9 @@ def stream_dedup_within_watermark(spark: SparkSession, tables_dir: str) -> DataF
     return spark.read.parquet(f"{root}/silver")
 
 
+@utc_job
 def stream_join_vehicle_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicle and weather streams joined tick by tick, with watermarks bounding the join state."""
     root = new_run_dir(spark, "join-stream")
     joined = jobs.join_vehicle_weather(_stream(spark, tables_dir, "vehicle"), _stream(spark, tables_dir, "weather"))
     q = start_append_stream(joined, f"{root}/out", f"{root}/checkpoint", trigger={"availableNow": True})
@@ -51,7 +57,9 @@ def stream_join_vehicle_weather(spark: SparkSession, tables_dir: str) -> DataFra
     return spark.read.parquet(f"{root}/out")
 
 
+@utc_job
 def incident_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live incident counts per 10-minute window and type, emitted in update mode."""
     root = new_run_dir(spark, "incident-stream")
     table = jobs.ChangelogTable(f"{root}/changes", ["window_start", "type"])
     jobs.run_bounded(jobs.incident_counts_stream(_stream(spark, tables_dir, "emergency"), table,
@@ -59,14 +67,18 @@ def incident_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.current(spark)
 
 
+@utc_job
 def avg_speed_by_zone_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average speed per zone kept up to date on the vehicle stream, exact distinct vehicles."""
     root = new_run_dir(spark, "zone-stream")
     table = jobs.ChangelogTable(f"{root}/changes", ["zone_lat", "zone_lon", "vehicle_id"])
     jobs.run_bounded(jobs.zone_vehicle_stream(_stream(spark, tables_dir, "vehicle"), table, f"{root}/checkpoint"))
     return jobs.zone_speed_mart(table.current(spark))
 
 
+@utc_job
 def vehicle_latest_state(spark: SparkSession, tables_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Current-state table per vehicle, upserted from the vehicle stream batch by batch."""
     root = new_run_dir(spark, "latest-state")
     create_database(spark, database)
     state = jobs.LatestStateTable(spark, root, database, "vehicle_latest_state")
@@ -76,6 +88,7 @@ def vehicle_latest_state(spark: SparkSession, tables_dir: str, database: str = D
     return state.current()
 
 
+@utc_job
 def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest with validation: messages without a usable record go to a quarantine table, the
     rest land decoded in their raw tables; each micro-batch writes both sides idempotently."""
@@ -139,10 +152,13 @@ def quarantine_stream(spark: SparkSession, source: TopicSource, root: str, trigg
     return writer.start()
 
 
+@utc_job
 def json_encode_keyed_vehicle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicle rows as keyed JSON messages in the topic format."""
     return json_encode_keyed(read_table(spark, tables_dir, "vehicle"), FEEDS["vehicle"].schema)
 
 
+@utc_job
 def publish_to_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publishes every row of the five feed tables to '<table>_data' and reads the topics back."""
     target = TopicSource(path=f"{new_run_dir(spark, 'publish')}/topics")
@@ -156,6 +172,7 @@ def publish_to_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
                        "partition", "offset")
 
 
+@utc_job
 def feed_fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuilds every journey step and writes the five feed tables it fans out into; returns the
     long form `topic, vehicle_id, step, timestamp, location, speed`."""
@@ -166,6 +183,7 @@ def feed_fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
     return journeys.feed_fan_out(rebuilt)
 
 
+@utc_job
 def replay_journeys_to_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replays recorded journeys as the five live feeds up to arrival, publishes them, and
     summarises each topic from the published messages."""

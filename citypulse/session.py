@@ -7,6 +7,7 @@ session's checkpoint folder, so later calls in the same session reuse it.
 
 from __future__ import annotations
 
+import functools
 import logging
 import tempfile
 import uuid
@@ -74,3 +75,17 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, never-used folder under the working root for one run of a job."""
     return f"{work_root(spark)}/citypulse-runs/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def utc_job(job):
+    """Marks a job over a table folder: it runs with the session time zone set to UTC.
+
+    Every bucket the jobs compute is taken in UTC from the instant itself; pinning the session
+    zone as well makes timestamps read back, written as text and shown in UTC too.
+    """
+    @functools.wraps(job)
+    def run(spark: SparkSession, *args, **kwargs):
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        return job(spark, *args, **kwargs)
+    run.is_job = True
+    return run

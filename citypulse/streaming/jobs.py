@@ -170,6 +170,10 @@ class LatestStateTable:
         register_table(spark, self.database, f"{self.table}_raw_state", merged.schema, target, repoint=True)
 
     def current(self) -> DataFrame:
+        # Micro-batches re-point the table from the stream's own session; refresh this session's
+        # cached relation so it reads the latest version.
+        name = f"{self.database}.{self.table}_raw_state"
+        self.spark.catalog.refreshTable(name)
         return state_rows(self.spark.table(f"`{self.database}`.`{self.table}_raw_state`"))
 
 

@@ -3,8 +3,6 @@
 import datetime as dt
 import tempfile
 
-from pyspark.sql import functions as F
-
 from citypulse.feeds import TRAFFIC_SCHEMA, VEHICLE_SCHEMA
 from citypulse.sources.tables import read_table_stream
 from citypulse.streaming import jobs
