@@ -144,3 +144,15 @@ def test_quarantine_and_landed_rows_split_the_messages(spark, sf_dir):
     assert got["tombstone"] == reasons["tombstone"]
     assert got["not_json_object"] == reasons["not_json_object"]
     assert got["missing_id"] == reasons["missing_id"]
+
+
+def test_a_failed_stream_stops_all_feeds_with_an_error(spark, sf_dir):
+    root = run_dir()
+    messages = read_table(spark, sf_dir, "feed_messages")
+    messages.write.parquet(f"{root}/topic", mode="append")
+    # A file whose payload column has the wrong type, as a corrupt upstream writer would leave.
+    messages.withColumn("value", F.col("offset")).write.parquet(f"{root}/topic", mode="append")
+    layout, source = FeedLayout(f"{root}/lake"), TopicSource(path=f"{root}/topic")
+    with pytest.raises(Exception):
+        run_feeds(spark, source, layout, FEED_ORDER, repoint=True)
+    assert not [q for q in spark.streams.active]
