@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 EARTH_RADIUS_KM = 6371.0
 
 _PAIR = "__citypulse_pair"
+_POS = "__citypulse_position"
 
 
 def position_struct(location: Column) -> Column:
@@ -40,16 +41,18 @@ def with_position(df: DataFrame, location: str = "location", lat: str = "lat",
 def positioned_rows(df: DataFrame, location: str = "location", lat: str = "lat", lon: str = "lon") -> DataFrame:
     """Only the rows of `df` that have a position, with `lat` and `lon` added.
 
-    The position is parsed once per row. Emitting it through `inline` of a zero- or one-element
-    array both drops unpositioned rows and stops the optimizer from pushing a NULL check below
-    the parse, which would parse the text again for every reference.
+    The position is parsed once per row. Passing it through `explode` of a one-element array and
+    filtering on the generated column stops the optimizer from pushing the NULL check below the
+    parse, which would parse the text again for every reference to the position.
     """
     ok = (F.size(F.col(_PAIR)) == 2) & F.get(F.col(_PAIR), 0).isNotNull() \
         & F.get(F.col(_PAIR), 1).isNotNull()
     pos = F.when(ok, F.struct(F.get(F.col(_PAIR), 0).alias(lat), F.get(F.col(_PAIR), 1).alias(lon)))
     parsed = df.withColumn(_PAIR, F.from_json(F.col(location), "array<double>"))
-    return parsed.select(*[F.col(c) for c in df.columns],
-                         F.inline(F.filter(F.array(pos), lambda p: p.isNotNull())))
+    return (parsed.select(*[F.col(c) for c in df.columns], F.explode(F.array(pos)).alias(_POS))
+            .where(F.col(_POS).isNotNull())
+            .select(*[F.col(c) for c in df.columns], F.col(f"{_POS}.{lat}").alias(lat),
+                    F.col(f"{_POS}.{lon}").alias(lon)))
 
 
 def zone_index(coordinate: Column, cell_deg: float = 0.1) -> Column:

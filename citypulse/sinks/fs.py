@@ -54,11 +54,12 @@ def data_files(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     out: list[str] = []
+    base = fs.makeQualified(hpath).toString().rstrip("/")
     it = fs.listFiles(hpath, True)
     while it.hasNext():
         status = it.next()
         p = status.getPath()
-        rel = p.toString()[len(hpath.toString()):]
+        rel = p.toString()[len(base):]
         if any(part.startswith(("_", ".")) for part in rel.split("/") if part):
             continue
         out.append(p.toString())

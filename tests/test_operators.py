@@ -90,3 +90,23 @@ def test_sequences_match_a_plain_window_across_many_chunks(spark):
                      F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("total"))
     assert got.select(*want.columns).exceptAll(want).count() == 0
     assert got.count() == want.count()
+
+
+def test_weather_asof_join_edges(spark):
+    from citypulse.feeds import WEATHER_SCHEMA
+
+    def w(wid, ts):
+        return (wid, "veh-1", None, ts, 1.0, "Rain", None, None, None, None)
+
+    vehicle = spark.createDataFrame([
+        ("a", "veh-1", at(60), None, 1.0, None, None, None, None, None),   # 09:00, weather at 08:50 exactly
+        ("b", "veh-1", at(125), None, 1.0, None, None, None, None, None),  # 10:05, weather 10:05 twice
+        ("c", "veh-1", at(200), None, 1.0, None, None, None, None, None),  # 11:20, nearest 10:05 too old
+        ("c", "veh-1", at(200), None, 1.0, None, None, None, None, None),  # a repeated reading
+    ], VEHICLE_SCHEMA)
+    weather = spark.createDataFrame([
+        w("w1", at(50)), w("w0", at(49)), w("w9", at(125)), w("w3", at(125)),
+        w("w5", at(200) - dt.timedelta(minutes=10, microseconds=1)),
+    ], WEATHER_SCHEMA)
+    got = sorted((r.id, r.weather_id) for r in ticks.weather_asof_join(vehicle, weather).collect())
+    assert got == [("a", "w1"), ("b", "w3"), ("c", None), ("c", None)]
