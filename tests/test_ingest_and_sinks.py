@@ -2,7 +2,6 @@
 
 import json
 import tempfile
-from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -126,24 +125,28 @@ def test_quarantine_and_landed_rows_split_the_messages(spark, sf_dir):
     msgs = read_table(spark, sf_dir, "feed_messages").where(F.col("topic").isin(*[FEEDS[t].topic for t in FEED_ORDER]))
     assert bad.count() + landed == msgs.count()
     # Brute force over the collected messages of this small table.
-    reasons = Counter()
-    for r in msgs.select("value").collect():
-        text = None if r.value is None else bytes(r.value).decode("utf-8", "replace")
-        if text is None:
-            reasons["tombstone"] += 1
+    import reference_decoder as ref
+
+    topic_feed = {FEEDS[t].topic: FEEDS[t] for t in FEED_ORDER}
+    reasons = {}
+    for r in msgs.select("topic", "partition", "offset", "value").collect():
+        key = (r.topic, r.partition, r.offset)
+        if r.value is None:
+            reasons[key] = "tombstone"
             continue
         try:
-            obj = json.loads(text)
-        except ValueError:
+            obj = json.loads(bytes(r.value).decode("utf-8"))
+        except (ValueError, UnicodeDecodeError):
             obj = None
+        rec = dict(zip(topic_feed[r.topic].columns, ref.decode(r.value, topic_feed[r.topic].schema)))
         if not isinstance(obj, dict):
-            reasons["not_json_object"] += 1
-        elif not isinstance(obj.get("id"), (str, int, float)) or obj.get("id") is None:
-            reasons["missing_id"] += 1
-    got = Counter(r.reason for r in bad.collect())
-    assert got["tombstone"] == reasons["tombstone"]
-    assert got["not_json_object"] == reasons["not_json_object"]
-    assert got["missing_id"] == reasons["missing_id"]
+            reasons[key] = "not_json_object"
+        elif rec["id"] is None:
+            reasons[key] = "missing_id"
+        elif rec["timestamp"] is None:
+            reasons[key] = "bad_timestamp"
+    got = {(r.topic, r.partition, r.offset): r.reason for r in bad.collect()}
+    assert got == reasons
 
 
 def test_a_failed_stream_stops_all_feeds_with_an_error(spark, sf_dir):
