@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from citypulse.feeds import FEEDS, FEED_ORDER
 from citypulse.operators.sequences import running_aggregate
+from citypulse.operators.skew import attach_per_key
 
 # Route of the corridor: origin and destination in microdegrees (latitude, longitude).
 ORIGIN_E6 = (51_507_400, -127_800)
@@ -63,12 +64,13 @@ def arrived(lat_e6: Column, lon_e6: Column, origin_e6: tuple[int, int] = ORIGIN_
 def trip_until_arrival(rebuilt: DataFrame) -> DataFrame:
     """Keeps each vehicle's steps strictly before its first arrived step.
 
-    The first arrival is a per-vehicle minimum (one combinable aggregation); rows are then kept
-    by comparing with it, so later steps that fall short again stay dropped.
+    The first arrival is a per-vehicle minimum (one combinable aggregation), attached back to
+    the steps with a salted join; steps are then kept by comparing with it, so later steps that
+    fall short again stay dropped.
     """
     first = (rebuilt.where(arrived(F.col("lat_e6"), F.col("lon_e6")))
              .groupBy("vehicle_id").agg(F.min("step").alias("__arrival_step")))
-    return (rebuilt.join(first, "vehicle_id", "left")
+    return (attach_per_key(rebuilt, first, ["vehicle_id"], "left", spread_by=["vehicle_id", "step"])
             .where(F.col("__arrival_step").isNull() | (F.col("step") < F.col("__arrival_step")))
             .drop("__arrival_step"))
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from citypulse.functions.geo import haversine_km, positioned_rows, with_position, with_zone
 from citypulse.functions.time import utc_date, utc_hour
 from citypulse.operators.sequences import running_aggregate, with_previous
+from citypulse.operators.skew import attach_per_key
 from citypulse.reference_sql import date_sql, lat_sql, lon_sql, zone_sql
 
 
@@ -165,15 +166,14 @@ def top_speed_vehicles(vehicle: DataFrame, k: int = 10, min_readings: int = 20)
 def speed_outliers(vehicle: DataFrame, z: float = 3.0) -> DataFrame:
     """Readings more than `z` population standard deviations from their vehicle's mean speed.
 
-    Statistics are one aggregation per vehicle, joined back on vehicle_id; a hot vehicle's rows
-    are split by adaptive execution's skew-join handling, and a small statistics side is
-    broadcast at run time by its measured size.
+    Statistics are one aggregation per vehicle (combined map-side), attached back to the rows
+    with a salted join so a vehicle holding a large share of the rows is spread over many tasks.
     """
     rows = vehicle.where(F.col("vehicle_id").isNotNull() & F.col("speed").isNotNull()) \
         .select("id", "vehicle_id", "timestamp", "speed")
     stats = rows.groupBy("vehicle_id").agg(F.avg("speed").alias("vehicle_mean"),
                                            F.stddev_pop("speed").alias("vehicle_sd"))
-    return (rows.join(stats, "vehicle_id", "inner")
+    return (attach_per_key(rows, stats, ["vehicle_id"])
             .where((F.col("vehicle_sd") > 0)
                    & (F.abs(F.col("speed") - F.col("vehicle_mean")) > z * F.col("vehicle_sd")))
             .select("id", "vehicle_id", "timestamp", "speed", "vehicle_mean", "vehicle_sd",

@@ -110,3 +110,20 @@ def test_weather_asof_join_edges(spark):
     ], WEATHER_SCHEMA)
     got = sorted((r.id, r.weather_id) for r in ticks.weather_asof_join(vehicle, weather).collect())
     assert got == [("a", "w1"), ("b", "w3"), ("c", None), ("c", None)]
+
+
+def test_salted_attach_equals_plain_join_and_spreads_a_hot_key(spark):
+    from citypulse.operators.skew import SALT, attach_per_key
+
+    rows = spark.range(0, 2000).select(
+        F.when(F.col("id") < 1500, F.lit("hot")).when(F.col("id") < 1990, (F.col("id") % 7).cast("string"))
+        .alias("k"), F.col("id").alias("v"))  # ten rows have a NULL key
+    per_key = spark.createDataFrame([("hot", 1.0), ("1", 2.0), ("2", 3.0)], "k string, stat double")
+    for how in ["inner", "left"]:
+        got = attach_per_key(rows, per_key, ["k"], how)
+        want = rows.join(per_key, ["k"], how)
+        assert got.count() == want.count()
+        assert got.select(*want.columns).exceptAll(want).count() == 0
+    salts = (rows.where(F.col("k") == "hot")
+             .select(F.pmod(F.xxhash64("k", "v"), F.lit(32)).alias(SALT)).distinct().count())
+    assert salts == 32
