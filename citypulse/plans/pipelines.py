@@ -313,8 +313,10 @@ def merge_by_id(target: DataFrame, source: DataFrame) -> DataFrame:
                     .alias("w"))
                .select("id", *[F.col(f"w.{c}").alias(c) for c in cols if c != "id"])
                .select(*cols))
-    kept = target.join(winners.select("id"), "id", "left_anti")
-    return kept.select(*cols).unionByName(winners)
+    # Rows without an id always stay; they bypass the join, where NULL would be one hot key.
+    no_id = target.where(F.col("id").isNull())
+    kept = target.where(F.col("id").isNotNull()).join(winners.select("id"), "id", "left_anti")
+    return no_id.select(*cols).unionByName(kept.select(*cols)).unionByName(winners)
 
 
 # Reference SQL (DuckDB) of the jobs whose stored result can be stated from the input tables.

@@ -70,7 +70,9 @@ def _clustered(df: DataFrame, by: str, order_by: str | None) -> DataFrame:
     partition values, and a value holding a large share of the rows (a busy day) is split over
     many tasks by time instead of landing in one. Files also come out clustered by time, which
     keeps their min/max statistics narrow for later filters."""
-    keys = [F.col(by)] + ([F.col(order_by)] if order_by else [])
+    # A row hash last, so rows tied on the leading keys (NULL times, say) still spread out.
+    spread = F.xxhash64(*[F.col(c) for c in df.columns])
+    keys = [F.col(by)] + ([F.col(order_by)] if order_by else []) + [spread]
     return df.repartitionByRange(*keys)
 
 
