@@ -11,9 +11,11 @@ Layout:
   functions/     column expressions (positions, zones, UTC buckets, text rules)
   sources/       topic and table readers, batch and streaming
   sinks/         streaming appends, partitioned writes, compaction, exports, catalog
-  operators/     DataFrame -> DataFrame transformations
+  operators/     DataFrame -> DataFrame transformations, with `sequences` (ordered per-key work
+                 split into time chunks) and `skew` (salted joins) for keys that hold many rows
   streaming/     the ingest hops and the stateful streaming jobs
-  plans/         end-to-end jobs over a folder of tables
+  plans/         end-to-end jobs over a folder of tables, runnable as `python -m citypulse JOB DIR`
+  reference_sql  shared fragments of the DuckDB statements that state each job's result
 """
 
 __version__ = "0.1.0"

@@ -1,7 +1,7 @@
 """The five telemetry feeds: topic name, table name and fixed schema.
 
 Every field is nullable and names are case-sensitive. Column order is part of each feed's
-contract: `location` comes before `timestamp` in traffic and weather, after it elsewhere.
+definition: `location` comes before `timestamp` in traffic and weather, after it elsewhere.
 """
 
 from __future__ import annotations

@@ -9,6 +9,7 @@ from citypulse.functions import (condition_label, is_real_incident, is_wellforme
 
 
 def test_position_needs_exactly_two_numbers(spark):
+    # Location texts made up for this test, several deliberately malformed.
     df = spark.createDataFrame([("[1.0]",), ("[1,2,3]",), ("[1,null]",), ("junk",), (None,), ("[51.6,-0.05]",),
                                 ('{"latitude":1,"longitude":2}',)], "loc string")
     got = [r[0] for r in df.select(position_struct(F.col("loc"))).collect()]

@@ -153,7 +153,8 @@ def test_a_failed_stream_stops_all_feeds_with_an_error(spark, sf_dir):
     root = run_dir()
     messages = read_table(spark, sf_dir, "feed_messages")
     messages.write.parquet(f"{root}/topic", mode="append")
-    # A file whose payload column has the wrong type, as a corrupt upstream writer would leave.
+    # A file made up for this test whose payload column has the wrong type, as a faulty
+    # upstream writer could leave.
     messages.withColumn("value", F.col("offset")).write.parquet(f"{root}/topic", mode="append")
     layout, source = FeedLayout(f"{root}/lake"), TopicSource(path=f"{root}/topic")
     with pytest.raises(Exception):

@@ -1,4 +1,7 @@
-"""Decoding and encoding of feed messages, on hand-written payloads."""
+"""Decoding and encoding of feed messages, on hand-written payloads.
+
+All payloads below are made up for these tests, including the malformed ones.
+"""
 
 import datetime as dt
 
@@ -15,6 +18,7 @@ def decode(spark, payloads):
 
 
 def test_one_row_per_payload_and_broken_payloads_are_all_null(spark):
+    # Broken payloads made up for this test: junk, cut off, an array, empty, NULL.
     broken = ["not json", '{"id":"k","speed":', '[{"id":"l"}]', "{}", "", None, '"text"']
     rows = decode(spark, broken)
     assert len(rows) == len(broken)
