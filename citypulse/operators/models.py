@@ -8,6 +8,8 @@ only ever holds model-sized results (a 3x3 system, k centres, a coefficient vect
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,7 +60,8 @@ def speed_weather_regression(vehicle: DataFrame, weather: DataFrame) -> DataFram
 
 
 def zone_flow_pagerank(flows: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-                       max_iter: int = 1000, checkpoint_every: int = 10) -> DataFrame:
+                       max_iter: int = 1000, checkpoint_every: int = 10,
+                       edges_per_partition: int = 1_000_000) -> DataFrame:
     """PageRank of zones over the weighted transition graph `flows` (from `zone_transition_flows`).
 
     r(v) = (1 - d)/N + d * (sum_u r(u) w(u,v) / W(u) + sum over dangling u of r(u)/N), iterated
@@ -88,6 +91,23 @@ def zone_flow_pagerank(flows: DataFrame, damping: float = 0.85, tol: float = 1e-
     n_nodes = nodes.count()
     if n_nodes == 0:
         return spark.createDataFrame([], "zone_lat bigint, zone_lon bigint, rank double")
+    # The loop runs many small, identical iterations over a graph of known size: size their
+    # shuffles from the edge count and skip adaptive re-planning, restoring both afterwards.
+    n_edges = edges.count()
+    keys = ["spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions"]
+    saved = {k: spark.conf.get(k) for k in keys}
+    parts = max(1, min(int(saved["spark.sql.shuffle.partitions"]), math.ceil(n_edges / edges_per_partition)))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    try:
+        return _iterate_ranks(nodes, n_nodes, damping, tol, max_iter, checkpoint_every)
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+
+
+def _iterate_ranks(nodes: DataFrame, n_nodes: int, damping: float, tol: float, max_iter: int,
+                   checkpoint_every: int) -> DataFrame:
     # Rank rows carry their zone's adjacency list, so an iteration needs no join.
     ranks = nodes.select("z", "out", F.lit(1.0 / n_nodes).alias("r")).checkpoint()
     dangling = ranks.where(F.size("out") == 0).select(F.coalesce(F.sum("r"), F.lit(0.0))).first()[0]
