@@ -54,3 +54,15 @@ def test_dedup_keeps_one_row_per_id_across_runs(spark):
         jobs.run_bounded(q)
     ids = sorted(r.id for r in spark.read.parquet(out).collect())
     assert ids == ["a", "b"]
+
+
+def test_changelog_compaction_keeps_the_current_rows(spark):
+    root = tempfile.mkdtemp(prefix="citypulse-test-")
+    table = jobs.ChangelogTable(f"{root}/changes", ["k"])
+    table.write_batch(spark.createDataFrame([("a", 1), ("b", 1)], "k string, v int"), 0)
+    table.write_batch(spark.createDataFrame([("a", 2)], "k string, v int"), 1)
+    before = sorted(tuple(r) for r in table.current(spark).collect())
+    assert table.compact(spark) == 1
+    assert sorted(tuple(r) for r in table.current(spark).collect()) == before == [("a", 2), ("b", 1)]
+    table.write_batch(spark.createDataFrame([("b", 5), ("c", 7)], "k string, v int"), 2)
+    assert sorted(tuple(r) for r in table.current(spark).collect()) == [("a", 2), ("b", 5), ("c", 7)]
