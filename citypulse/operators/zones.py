@@ -17,7 +17,14 @@ from citypulse.reference_sql import hour_sql, label_sql, lat_sql, lon_sql, real_
 
 
 def positioned(df: DataFrame, cols: list[str], cell_deg: float = 0.1) -> DataFrame:
-    """Rows of `df` that have a position, with `lat`, `lon`, `zone_lat`, `zone_lon` added."""
+    """Rows of `df` that have a position, with `lat`, `lon`, `zone_lat`, `zone_lon` added.
+
+    Rows that already carry parsed `lat` and `lon` (a cleaned table) are used as they are, so
+    a mart built on such a table does not parse the location text again.
+    """
+    if {"lat", "lon"} <= set(df.columns):
+        rows = df.select(*cols, "lat", "lon").where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+        return with_zone(rows, cell_deg=cell_deg)
     return with_zone(positioned_rows(df.select(*cols, "location")), cell_deg=cell_deg)
 
 

@@ -127,3 +127,14 @@ def test_salted_attach_equals_plain_join_and_spreads_a_hot_key(spark):
     salts = (rows.where(F.col("k") == "hot")
              .select(F.pmod(F.xxhash64("k", "v"), F.lit(32)).alias(SALT)).distinct().count())
     assert salts == 32
+
+
+def test_zone_marts_accept_already_parsed_positions(spark, sf_dir):
+    from citypulse.functions.geo import with_position
+    from citypulse.operators import zones
+    from citypulse.sources.tables import read_table
+
+    vehicle = read_table(spark, sf_dir, "vehicle")
+    parsed = with_position(vehicle).drop("location")
+    a, b = zones.avg_speed_by_zone(vehicle), zones.avg_speed_by_zone(parsed)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
