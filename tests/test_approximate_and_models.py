@@ -63,7 +63,7 @@ def test_regression_matches_numpy_least_squares(spark, sf_dir):
     want, *_ = np.linalg.lstsq(x, data[:, 3], rcond=None)
     got = {r.term: r for r in marts.speed_weather_regression(spark, sf_dir).collect()}
     for term, value in zip(["intercept", "temperature", "precipitation", "windSpeed"], want):
-        assert math.isclose(got[term].coefficient, value, rel_tol=1e-6, abs_tol=1e-9)
+        assert math.isclose(got[term].coefficient, value, rel_tol=1e-9, abs_tol=1e-12)
         assert got[term].n_rows == len(data)
 
 
