@@ -30,7 +30,6 @@ def _topic_source(tables_dir: str) -> TopicSource:
     return TopicSource(path=table_path(tables_dir, "feed_messages"))
 
 
-@utc_job
 def ingest(spark: SparkSession, tables_dir: str, table: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Both hops for one feed over the messages in `tables_dir`; returns the warehouse table."""
     layout = FeedLayout(new_run_dir(spark, f"ingest-{table}"))
@@ -145,7 +144,6 @@ def append_with_new_columns(spark: SparkSession, layout: FeedLayout, table: str,
     return spark.table(f"`{database}`.`{table}`")
 
 
-@utc_job
 def register_feed_tables(spark: SparkSession, tables_dir: str, root: str,
                          database: str = DEFAULT_DATABASE) -> dict[str, str]:
     """Stores a copy of each feed table under `root` and registers it as an external table."""
