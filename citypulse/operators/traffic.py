@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from citypulse.functions.text import is_wellformed_base64
 from citypulse.functions.time import utc_date, utc_hour
-from citypulse.reference_sql import date_sql, hour_sql, utc_sql
+from citypulse.reference_sql import date_sql, hour_sql, lat_sql, lon_sql, utc_sql, zone_sql
 
 
 def _sightings(traffic: DataFrame) -> DataFrame:
@@ -53,6 +53,25 @@ def camera_snapshot_audit(traffic: DataFrame, oversize_chars: int = 4096) -> Dat
                  F.count_if(F.length(snap) > oversize_chars).alias("n_over_4k")))
 
 
+def camera_coverage_gaps(vehicle: DataFrame, traffic: DataFrame, cell_deg: float = 0.1) -> DataFrame:
+    """Zone-hours that vehicles drove through without a single camera sighting there.
+
+    Both sides are reduced to (zone, UTC hour) first, with map-side combining, so the anti join
+    compares aggregates, not readings. Output: zone, hour, readings and distinct vehicles.
+    """
+    from citypulse.operators.zones import positioned
+
+    def zone_hours(df: DataFrame, cols: list[str]) -> DataFrame:
+        rows = positioned(df.where(F.col("timestamp").isNotNull()), ["timestamp", *cols], cell_deg)
+        return rows.withColumn("hour", utc_hour(F.col("timestamp")))
+
+    driven = (zone_hours(vehicle, ["vehicle_id"]).groupBy("zone_lat", "zone_lon", "hour")
+              .agg(F.count(F.lit(1)).alias("n_readings"), F.countDistinct("vehicle_id").alias("n_vehicles")))
+    seen = zone_hours(traffic.where(F.col("camera_id").isNotNull()), []).select(
+        "zone_lat", "zone_lon", "hour").distinct()
+    return driven.join(seen, ["zone_lat", "zone_lon", "hour"], "left_anti")
+
+
 # Reference SQL (DuckDB) of the camera queries.
 TRAFFIC_DENSITY_HOURLY_SQL = f"""
 SELECT {hour_sql("timestamp")} AS hour, camera_id, count(*) AS n_sightings, count(DISTINCT vehicle_id) AS n_vehicles
@@ -91,3 +110,17 @@ SELECT camera_id, count(*) AS n_sightings,
        count(*) FILTER (WHERE length(snapshot) > 4096) AS n_over_4k
 FROM traffic WHERE camera_id IS NOT NULL GROUP BY 1
 """
+
+CAMERA_COVERAGE_GAPS_SQL = f"""
+WITH v AS (SELECT {zone_sql("lat")} AS zone_lat, {zone_sql("lon")} AS zone_lon, {hour_sql("timestamp")} AS hour,
+                  vehicle_id
+           FROM (SELECT *, {lat_sql("location")} AS lat, {lon_sql("location")} AS lon FROM vehicle)
+           WHERE lat IS NOT NULL AND timestamp IS NOT NULL),
+t AS (SELECT DISTINCT {zone_sql("lat")} AS zone_lat, {zone_sql("lon")} AS zone_lon, {hour_sql("timestamp")} AS hour
+      FROM (SELECT *, {lat_sql("location")} AS lat, {lon_sql("location")} AS lon FROM traffic)
+      WHERE lat IS NOT NULL AND timestamp IS NOT NULL AND camera_id IS NOT NULL)
+SELECT zone_lat, zone_lon, hour, count(*) AS n_readings, count(DISTINCT vehicle_id) AS n_vehicles
+FROM v WHERE NOT EXISTS (SELECT 1 FROM t WHERE t.zone_lat = v.zone_lat AND t.zone_lon = v.zone_lon
+                                        AND t.hour = v.hour)
+GROUP BY 1, 2, 3
+"""

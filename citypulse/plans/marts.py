@@ -182,6 +182,12 @@ def traffic_density_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.traffic_density_rollup(_t(spark, tables_dir, "traffic"))
 
 
+@utc_job
+def camera_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zone-hours that vehicles drove through with no camera sighting, with readings and vehicles."""
+    return traffic.camera_coverage_gaps(_t(spark, tables_dir, "vehicle"), _t(spark, tables_dir, "traffic"))
+
+
 @utc_job
 def camera_snapshot_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per camera: sightings, missing, malformed and oversized snapshot images."""
