@@ -14,7 +14,7 @@ from citypulse.functions.geo import haversine_km, positioned_rows, with_position
 from citypulse.functions.time import utc_date, utc_hour
 from citypulse.operators.sequences import running_aggregate, with_previous
 from citypulse.operators.skew import attach_per_key
-from citypulse.reference_sql import date_sql, lat_sql, lon_sql, zone_sql
+from citypulse.reference_sql import date_sql, lat_sql, lon_sql, utc_sql, zone_sql
 
 
 def reading_order() -> list[Column]:
@@ -86,6 +86,18 @@ def vehicle_sessions(vehicle: DataFrame, gap_minutes: int = 10) -> DataFrame:
                  F.avg("speed").alias("avg_speed")))
 
 
+def fleet_utilisation_daily(vehicle: DataFrame, gap_minutes: int = 10) -> DataFrame:
+    """Per vehicle and UTC day of a session's start: driving sessions, minutes driven (first to
+    last reading of each session), readings, and the share of the day spent driving."""
+    sessions = vehicle_sessions(vehicle, gap_minutes)
+    minutes = (F.unix_micros("session_end") - F.unix_micros("session_start")) / F.lit(60_000_000.0)
+    return (sessions.withColumn("day", utc_date(F.col("session_start"))).withColumn("minutes", minutes)
+            .groupBy("vehicle_id", "day")
+            .agg(F.count(F.lit(1)).alias("n_sessions"), F.sum("minutes").alias("driving_minutes"),
+                 F.sum("n_readings").cast("bigint").alias("n_readings"))
+            .withColumn("utilisation", F.col("driving_minutes") / F.lit(1440.0)))
+
+
 def zone_transition_flows(vehicle: DataFrame, cell_deg: float = 0.1) -> DataFrame:
     """Origin-destination counts between zones over consecutive positioned readings."""
     rows = with_zone(positioned_rows(_usable(vehicle).select("id", "vehicle_id", "timestamp", "location")),
@@ -286,6 +298,16 @@ LEFT JOIN {_mode_sql("gps", "vehicleType")} vt USING (vehicle_id)
 LEFT JOIN span USING (vehicle_id)
 """
 
+FLEET_UTILISATION_DAILY_SQL = f"""
+SELECT vehicle_id, CAST(session_start AS DATE) AS day, count(*) AS n_sessions,
+       sum((epoch_us(session_end) - epoch_us(session_start)) / 60000000.0) AS driving_minutes,
+       CAST(sum(n_readings) AS BIGINT) AS n_readings,
+       sum((epoch_us(session_end) - epoch_us(session_start)) / 60000000.0) / 1440.0 AS utilisation
+FROM (SELECT vehicle_id, {utc_sql("session_start")} AS session_start, {utc_sql("session_end")} AS session_end,
+             n_readings FROM ({VEHICLE_SESSIONS_SQL}))
+GROUP BY 1, 2
+"""
+
 TOP_SPEED_VEHICLES_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY avg_speed DESC, vehicle_id) AS INTEGER) AS rank, vehicle_id,
        n_readings, avg_speed

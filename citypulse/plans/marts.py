@@ -64,6 +64,12 @@ def vehicle_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vehicles.vehicle_sessions(_t(spark, tables_dir, "vehicle"))
 
 
+@utc_job
+def fleet_utilisation_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vehicle and UTC day: driving sessions, minutes driven, readings and share of the day."""
+    return vehicles.fleet_utilisation_daily(_t(spark, tables_dir, "vehicle"))
+
+
 @utc_job
 def zone_transition_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Origin-destination counts between zones over consecutive positioned readings of each vehicle."""
