@@ -127,7 +127,7 @@ def append_with_new_columns(spark: SparkSession, layout: FeedLayout, table: str,
                             database: str = DEFAULT_DATABASE) -> DataFrame:
     """Lands each batch in the raw folder and promotes it, widening the table as batches widen."""
     schema: StructType | None = None
-    for i, batch in enumerate(batches):
+    for batch in batches:
         batch.write.mode("append").parquet(layout.raw_path(table))
         if schema is None:
             schema = batch.schema
