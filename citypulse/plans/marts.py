@@ -136,6 +136,12 @@ def incident_resolution_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     return incidents.incident_resolution_time(_t(spark, tables_dir, "emergency"))
 
 
+@utc_job
+def incident_response_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Resolution times per zone and incident type: count, mean, approximate median, longest."""
+    return incidents.incident_response_by_zone(_t(spark, tables_dir, "emergency"))
+
+
 @utc_job
 def feed_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five records of each vehicle tick side by side, one row per tick of the vehicle feed."""

@@ -108,3 +108,24 @@ def test_classifier_beats_chance_on_held_out_ticks(spark, sf_dir):
     assert rows["test"].auc is None or rows["test"].auc >= 0.45
     majority = max(rows["test"].positive_share, 1 - rows["test"].positive_share)
     assert rows["test"].accuracy >= majority - 0.05
+
+
+def test_incident_response_by_zone_matches_resolution_times(spark, sf_dir):
+    from citypulse.functions.geo import position_struct, zone_index
+    from citypulse.operators import incidents
+
+    emergency = read_table(spark, sf_dir, "emergency")
+    groups = defaultdict(list)
+    times = incidents.incident_resolution_time(emergency, with_location=True)
+    for r in times.select("type", "minutes_to_resolve",
+                          zone_index(position_struct(F.col("location"))["lat"]).alias("zl"),
+                          zone_index(position_struct(F.col("location"))["lon"]).alias("zo")).collect():
+        if r.zl is not None:
+            groups[(r.zl, r.zo, r.type)].append(r.minutes_to_resolve)
+    got = {(r.zone_lat, r.zone_lon, r.type): r for r in incidents.incident_response_by_zone(emergency).collect()}
+    assert set(got) == set(groups)
+    for k, xs in groups.items():
+        g = got[k]
+        assert g.n_resolved == len(xs)
+        assert abs(g.mean_minutes - sum(xs) / len(xs)) < 1e-9 and g.max_minutes == max(xs)
+        assert within_rank_error(xs, g.p50_minutes, 0.5)

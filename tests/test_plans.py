@@ -12,7 +12,8 @@ BATCH = ["avg_speed_by_zone", "trip_paths", "incident_trend", "feed_join", "weat
          "traffic_density_hourly", "city_hourly_dashboard", "trip_summary", "vehicle_sessions",
          "zone_transition_flows", "weather_asof_join", "tick_completeness", "message_quality_report",
          "payload_field_drift", "trip_until_arrival", "fleet_dimension", "speed_outliers",
-         "camera_coverage_gaps", "fleet_utilisation_daily", "incident_resolution_time"]
+         "camera_coverage_gaps", "fleet_utilisation_daily", "incident_resolution_time",
+         "incident_response_by_zone"]
 
 
 def executed(df) -> str:
