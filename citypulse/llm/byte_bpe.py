@@ -17,6 +17,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
@@ -24,7 +25,7 @@ from citypulse.llm.common import map_arrow, ship_package, with_columns
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces that a worker remembers; beyond that it starts anew.
-REMEMBERED = 800_000
+REMEMBERED = 600_000
 NONE = np.int32(2**31 - 1)
 #: White space other than blanks and line breaks; NUL marks the cuts in texts without any.
 _OTHER_SPACE = re.compile(r"[^\S \n]|\0").search
@@ -36,9 +37,13 @@ def read_ranks(path: str) -> bytes:
         return file.read()
 
 
+def _parse(ranks: bytes) -> dict[bytes, int]:
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+
+
 class ByteBpe:
     def __init__(self, ranks: bytes):
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+        self.ranks = _parse(ranks)
         if missing := [b for b in range(256) if bytes([b]) not in self.ranks]:
             raise ValueError(f"the vocabulary lacks the single bytes {missing}")
         pairs = {}
@@ -53,10 +58,6 @@ class ByteBpe:
         self.split = regex.compile(SPLIT_PATTERN).findall
         # By string: its token ids, as the bytes of their int32 values, which join quickly.
         self.known: dict[str, bytes] = {}
-        tokens = {rank: token for token, rank in self.ranks.items()}
-        self.lengths = np.array([len(tokens.get(i, b"")) for i in range(max(tokens) + 1)], np.int64)
-        self.starts = np.cumsum(self.lengths) - self.lengths
-        self.bytes = np.frombuffer(b"".join(tokens.get(i, b"") for i in range(max(tokens) + 1)), np.uint8)
 
     def _pair_rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         key = left.astype(np.int64) << 32 | right
@@ -157,6 +158,17 @@ class ByteBpe:
             return self.split(text)
         return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
 
+
+class TokenBytes:
+    """The bytes of every token id."""
+
+    def __init__(self, ranks: bytes):
+        tokens = {rank: token for token, rank in _parse(ranks).items()}
+        every = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
+        self.lengths = np.array(list(map(len, every)))
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.bytes = np.frombuffer(b"".join(every), np.uint8)
+
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The bytes behind `ids`, and the byte offsets of the texts that `offsets` delimits."""
         if len(ids) and (ids.min() < 0 or ids.max() >= len(self.lengths)):
@@ -172,8 +184,9 @@ def _bpe(ranks: bytes) -> ByteBpe:
     return ByteBpe(ranks)
 
 
-#: Texts that are encoded together.
-TOGETHER = 2000
+@lru_cache(maxsize=2)
+def _token_bytes(ranks: bytes) -> TokenBytes:
+    return TokenBytes(ranks)
 
 
 def encode(df: DataFrame, ranks: bytes, text_column: str = "text", ids_column: str = "token_ids") -> DataFrame:
@@ -188,11 +201,9 @@ def encode(df: DataFrame, ranks: bytes, text_column: str = "text", ids_column: s
     df = df.drop(ids_column)
 
     def run(t: pa.Table) -> dict:
-        bpe, parts = _bpe(shared.value), []
-        for k in range(0, t.num_rows, TOGETHER):
-            ids, offsets = bpe.encode(t[text_column].slice(k, TOGETHER).to_pylist())
-            parts.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids)))
-        return {c: t[c] for c in t.column_names} | {ids_column: pa.chunked_array(parts)}
+        ids, offsets = _bpe(shared.value).encode(t[text_column].to_pylist())
+        lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids))
+        return {c: t[c] for c in t.column_names} | {ids_column: lists}
 
     return map_arrow(df, run, with_columns(df, f"`{ids_column}` array<int>"))
 
@@ -207,15 +218,12 @@ def decode(df: DataFrame, ranks: bytes, ids_column: str = "token_ids", bytes_col
     df = df.drop(bytes_column)
 
     def run(t: pa.Table) -> dict:
-        bpe, parts = _bpe(shared.value), []
-        for chunk in t[ids_column].chunks:
-            for k in range(0, len(chunk), TOGETHER):
-                lists = chunk.slice(k, TOGETHER)
-                sizes = lists.value_lengths().fill_null(0).to_numpy()
-                data, at = bpe.decode(lists.flatten().to_numpy(), np.cumsum([0, *sizes]))
-                parts.append(pa.LargeBinaryArray.from_buffers(
-                    pa.large_binary(), len(lists), [None, pa.py_buffer(at.astype(np.int64)), pa.py_buffer(data)])
-                    .cast(pa.binary()))
-        return {c: t[c] for c in t.column_names} | {bytes_column: pa.chunked_array(parts)}
+        lists = t[ids_column].combine_chunks()
+        lists = lists if isinstance(lists, pa.ListArray) else lists.chunk(0)
+        sizes = pc.list_value_length(lists).fill_null(0).to_numpy(zero_copy_only=False)
+        data, at = _token_bytes(shared.value).decode(pc.list_flatten(lists).to_numpy(), np.cumsum([0, *sizes]))
+        texts = pa.LargeBinaryArray.from_buffers(
+            pa.large_binary(), len(sizes), [None, pa.py_buffer(at.astype(np.int64)), pa.py_buffer(data)])
+        return {c: t[c] for c in t.column_names} | {bytes_column: texts.cast(pa.binary())}
 
     return map_arrow(df, run, with_columns(df, f"`{bytes_column}` binary"))

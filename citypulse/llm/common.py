@@ -54,16 +54,30 @@ def id_remainder(id_column: str, modulus: int) -> Column:
     return F.crc32(F.coalesce(F.col(id_column).cast("string"), F.lit(""))) % modulus
 
 
+#: Most bytes that a function is given at once, unless one row has more.
+SLICE_BYTES = 8 << 20
+
+
+def slices(batch, limit: int = SLICE_BYTES):
+    """An Arrow batch in consecutive parts of at most `limit` bytes, or of one row."""
+    if batch.num_rows > 1 and batch.nbytes > limit:
+        half = batch.num_rows // 2
+        yield from slices(batch.slice(0, half), limit)
+        yield from slices(batch.slice(half), limit)
+    elif batch.num_rows:
+        yield batch
+
+
 def map_arrow(df: DataFrame, function: Callable, schema: str) -> DataFrame:
-    """`function(table)` over every Arrow batch; it returns a dict of columns or None."""
+    """`function(table)` over the rows, a slice at a time; it returns a dict of columns."""
     import pyarrow as pa
 
     ship_package(df.sparkSession)
 
     def run(batches):
         for batch in batches:
-            if batch.num_rows and (columns := function(pa.Table.from_batches([batch]))) is not None:
-                yield from pa.table(columns).to_batches()
+            for part in slices(batch):
+                yield from pa.table(function(pa.Table.from_batches([part]))).to_batches()
 
     return df.mapInArrow(run, schema)
 
