@@ -26,7 +26,7 @@ SIGNATURE = TREES * sum(BRANCHES ** k for k in range(1, LEVELS + 1))
 BLOCK = 2000
 #: Share of equal signature values from which a pair becomes a candidate. At a similarity of 0.8
 #: the share of 56 values stays above this but for one pair in a million.
-CANDIDATE, CLOSE = 0.5, 0.8
+CANDIDATE, CLOSE, VERY_CLOSE = 0.5, 0.8, 0.95
 
 _FACTORS = mix(np.arange(1, SIGNATURE + 1, dtype=np.uint64) * np.uint64(BASE)) | np.uint64(1)
 
@@ -74,57 +74,54 @@ def _leaves(rows: pa.Table) -> dict:
 
 
 def _compare(batches):
-    """Candidate pairs among the rows of each block, which arrive sorted by node and salt.
+    """Candidate pairs among the rows of each block, which arrive sorted by node, salt and id.
 
-    A class that is close to an earlier one of its block is tied to that one and not compared
-    with later rows; all others are compared with each other. `near_duplicate_links` returns to
-    the members of close pairs that were not confirmed, so no link depends on this shortcut.
+    Every row is compared with all rows before it in its block. Rows whose signatures are close
+    form clusters; a row is paired with the likest row of every cluster that it may belong to.
+    So each row gets as many pairs as there are clusters around it, not as many as it has copies.
     """
-    kept_key, kept_ids, kept_signs = None, np.zeros(0, np.int64), np.zeros((0, SIGNATURE), np.uint8)
+    key, ids, signs, cluster = None, [], np.zeros((0, SIGNATURE), np.uint8), np.zeros(0, np.int64)
     for batch in batches:
-        key = np.stack([batch["node"].to_numpy(), batch["salt"].to_numpy().astype(np.int64)])
-        ids = batch["id"].to_numpy()
-        signs = np.frombuffer(b"".join(batch["short"].to_pylist()), np.uint8).reshape(len(ids), SIGNATURE)
-        many = batch["blocks"].to_numpy() > 1
-        cuts = np.flatnonzero(np.append(True, (key[:, 1:] != key[:, :-1]).any(0))) if len(ids) else []
         first, second, lead, lead_node = [], [], [], []
-        for a, b in zip(cuts, [*cuts[1:], len(ids)]):
-            if kept_key != (now := tuple(key[:, a])):
-                kept_key, kept_ids, kept_signs = now, ids[:0], signs[:0]
-            left, left_signs = ids[a:b], signs[a:b]
-            for known, sign in zip(kept_ids, kept_signs):
-                same = (left_signs == sign).mean(1)
-                near = left[same >= CANDIDATE]
-                first += [known] * len(near)
-                second += near.tolist()
-                left, left_signs = left[same < CLOSE], left_signs[same < CLOSE]
-            new_ids, new_signs = [], []
-            while len(left):
-                head, sign = left[0], left_signs[0]
-                new_ids.append(head)
-                new_signs.append(sign)
-                left, left_signs = left[1:], left_signs[1:]
-                if len(left):
-                    same = (left_signs == sign).mean(1)
-                    near = left[same >= CANDIDATE]
-                    first += [head] * len(near)
-                    second += near.tolist()
-                    left, left_signs = left[same < CLOSE], left_signs[same < CLOSE]
-            if new_ids:
-                kept_ids, kept_signs = np.append(kept_ids, new_ids), np.vstack([kept_signs, new_signs])
-                if many[a]:
-                    lead += new_ids
-                    lead_node += [now[0]] * len(new_ids)
-        out = {"a": pa.array(first + lead, pa.int64()), "b": pa.array(second + [None] * len(lead), pa.int64()),
-               "node": pa.array([None] * len(first) + lead_node, pa.int64())}
-        yield from pa.table(out).to_batches()
+        rows = zip(batch["node"].to_pylist(), batch["salt"].to_pylist(), batch["id"].to_pylist(),
+                   batch["short"].to_pylist(), batch["blocks"].to_pylist())
+        for node, salt, row, short, blocks in rows:
+            sign = np.frombuffer(short, np.uint8)
+            if key != (node, salt):
+                key, ids = (node, salt), []
+            n, own, best = len(ids), len(ids), 0.0
+            if n == len(signs):
+                signs = np.concatenate([signs, np.zeros((max(8, n), SIGNATURE), np.uint8)])
+                cluster = np.concatenate([cluster, np.zeros(max(8, n), np.int64)])
+            if n:
+                same = (signs[:n] == sign).mean(1)
+                near = np.flatnonzero(same >= CANDIDATE)
+                for one in set(cluster[near].tolist()):
+                    members = near[cluster[near] == one]
+                    likest = members[same[members].argmax()]
+                    first.append(ids[likest])
+                    second.append(row)
+                    if same[likest] >= CLOSE:
+                        if own < n:
+                            cluster[:n][cluster[:n] == one] = own
+                        else:
+                            own = one
+                    best = max(best, same[likest])
+            ids.append(row)
+            signs[n], cluster[n] = sign, own
+            if blocks > 1 and best < VERY_CLOSE:
+                lead.append(row)
+                lead_node.append(node)
+        yield pa.RecordBatch.from_pydict({
+            "a": pa.array(first + lead, pa.int64()), "b": pa.array(second + [None] * len(lead), pa.int64()),
+            "node": pa.array([None] * len(first) + lead_node, pa.int64())})
 
 
 def _candidates(classes: DataFrame) -> DataFrame:
     """Distinct pairs (a, b), a < b, of classes that share a leaf and look alike.
 
-    The leading classes of a node with more than one block go down the trees again, from that
-    node, until every node fits one block.
+    From a node with more than one block, all classes but those very close to an earlier one go
+    down the trees again, until every node fits one block.
     """
     spark = classes.sparkSession
     signs = classes.select("id", "signature")
@@ -207,26 +204,6 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     checked = stored(_confirm(pairs, texts, shingle_words, percent), "checked-pairs")
     links = checked.where("linked").select("a", "b")
     groups = connected_components(links)
-
-    # Close pairs that turned out not to be linked may still have linked neighbours on both sides.
-    label = groups.toDF("node", "component")
-    apart = (checked.where("not linked")
-             .join(label.toDF("a", "ga"), "a", "left").join(label.toDF("b", "gb"), "b", "left")
-             .where("ga is not null or gb is not null").where("not ga <=> gb"))
-    around = links.union(links.select("b", "a")).toDF("node", "near")
-    around = around.union(around.select("node", "node").distinct())
-    size = classes.select(F.col("id"), F.col("n_shingles").alias("n"))
-    more = (apart.join(around.toDF("a", "x"), "a", "left").join(around.toDF("b", "y"), "b", "left")
-            .select(F.coalesce("x", "a").alias("x"), F.coalesce("y", "b").alias("y"))
-            .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).where("a < b").distinct()
-            .join(checked, ["a", "b"], "left_anti")
-            .join(size.toDF("a", "na"), "a").join(size.toDF("b", "nb"), "b")
-            .where(F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent).select("a", "b"))
-    more = stored(_confirm(more, texts, shingle_words, percent), "checked-neighbours")
-    late = more.where("linked").select("a", "b")
-    if not late.isEmpty():
-        groups = connected_components(links.union(late))
-
     named = (classes.join(groups, F.col("id") == F.col("node"), "left")
              .select(*sets, F.coalesce("component", "id").alias("component_id")))
     out = described.select("id", *sets).join(named, sets, "left")
