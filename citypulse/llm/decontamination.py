@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citypulse.llm.common import map_arrow, ship_package, stored
+from citypulse.llm.common import map_arrow, ship_package, slices, stored
 from citypulse.llm.hashing import ALPHANUMERIC, words
 
 #: Text bytes of the items that one automaton holds; more items take more passes over the documents.
@@ -124,8 +124,8 @@ def _scan(shared, window: int):
     def run(batches):
         automaton = _automaton(shared.value, window)
         known = automaton.vocabulary
-        for batch in batches:
-            row, out = 0, {"n_words": [], "spans": [], "items": []}
+        for batch in (part for whole in batches for part in slices(whole)):
+            out = {"n_words": [], "spans": [], "items": []}
             for found in words(batch["text"], ALPHANUMERIC):
                 if len(known):
                     place = np.searchsorted(known, found.hash).clip(max=len(known) - 1)
@@ -155,11 +155,9 @@ def _scan(shared, window: int):
                                           "first_byte": int(found.begin[a]) - at, "end_byte": int(found.end[b - 1]) - at}
                                          for a, b in spans.get(doc, ())])
                     out["items"].append(sorted(items.get(doc, ())))
-                row += found.n_texts
-            if batch.num_rows:
-                yield pa.RecordBatch.from_arrays(
-                    [batch["id"], pa.array(out["n_words"], pa.int64()), pa.array(out["spans"], _SPANS_ARROW),
-                     pa.array(out["items"], pa.list_(pa.string()))], ["id", "n_words", "spans", "items"])
+            yield pa.RecordBatch.from_arrays(
+                [batch["id"], pa.array(out["n_words"], pa.int64()), pa.array(out["spans"], _SPANS_ARROW),
+                 pa.array(out["items"], pa.list_(pa.string()))], ["id", "n_words", "spans", "items"])
 
     return run
 

@@ -211,12 +211,20 @@ def train(labelled: DataFrame, text_column: str = "text", label_column: str = "t
     return model._replace(scale=_logistic(seen[["first", "second"]].to_numpy(), seen.toxic.to_numpy() > 0))
 
 
+def _forms(word: bytes) -> list[bytes]:
+    """A word, and if it is not too short also with a character put in or doubled."""
+    a, b = len(word) // 3, len(word) // 2
+    return [word, word[:a] + b"x" + word[a:], word[:b] + b"x" + word[b:], word[:b] + word[b - 1:]] if len(word) > 4 else [word]
+
+
 def _fit(typical: pd.DataFrame, clean: pd.DataFrame, landmark_words: int) -> ToxicityModel:
     """A machine on words with their numbers of toxic and clean texts, folded into feature weights."""
     landmarks = [*map(bytes, typical.word[:landmark_words]), *map(bytes, clean.word[-landmark_words:])]
-    words_ = [*map(bytes, typical.word), *map(bytes, clean.word)]
-    sign = np.append(np.ones(len(typical)), -np.ones(len(clean)))
-    cost = np.append(typical.surprise / max(1e-9, typical.surprise.sum()) * len(clean), np.ones(len(clean)))
+    forms = [_forms(bytes(word)) for word in typical.word]
+    surprise = np.repeat(typical.surprise.to_numpy(float), list(map(len, forms)))
+    words_ = [*(form for some in forms for form in some), *map(bytes, clean.word)]
+    sign = np.append(np.ones(len(surprise)), -np.ones(len(clean)))
+    cost = np.append(surprise / max(1e-9, surprise.sum()) * len(clean), np.ones(len(clean)))
     kernel, features, table = _kernel(words_, landmarks)
     own = _kernel(landmarks, landmarks)[0]
     values, vectors = np.linalg.eigh((own + own.T) / 2)
@@ -237,7 +245,7 @@ def _valued(counted: DataFrame, model: ToxicityModel) -> DataFrame:
     return map_arrow(counted.select("word"), run, "word binary, value double")
 
 
-def _svm(x: np.ndarray, sign: np.ndarray, cost: np.ndarray, steps: int = 30) -> tuple[np.ndarray, float]:
+def _svm(x: np.ndarray, sign: np.ndarray, cost: np.ndarray, steps: int = 15) -> tuple[np.ndarray, float]:
     """Linear support vector machine with a squared hinge loss, each row at its cost, by Newton steps."""
     x = np.column_stack([x, np.ones(len(x))]).astype(np.float64)
     w, ridge = np.zeros(x.shape[1]), np.append(np.ones(x.shape[1] - 1), 1e-6)
@@ -245,7 +253,7 @@ def _svm(x: np.ndarray, sign: np.ndarray, cost: np.ndarray, steps: int = 30) ->
         inside = sign * (x @ w) < 1
         part = x[inside] * cost[inside, None]
         new = np.linalg.solve(part.T @ x[inside] + np.diag(ridge), part.T @ sign[inside])
-        done = np.abs(new - w).max() < 1e-6
+        done = np.abs(new - w).max() < 1e-3
         w = new
         if done:
             break

@@ -101,7 +101,9 @@ class WarcReader(DataSourceReader):
         return [ArchiveFile(f.path) for f in files
                 if f.is_file and f.size and f.base_name.endswith((".warc", ".warc.gz")) and f.base_name[0] not in "._"]
 
-    def read(self, partition: ArchiveFile) -> Iterator[pa.RecordBatch]:
+    def read(self, partition: ArchiveFile | None) -> Iterator[pa.RecordBatch]:
+        if partition is None:  # there are no archives
+            return
         system = fs.FileSystem.from_uri(self.path)[0] if "://" in self.path or self.path[:5] == "file:" else fs.LocalFileSystem()
         rows, size = [], 0
         with system.open_input_file(partition.path) as file:
