@@ -17,17 +17,34 @@ _PAIR = "__citypulse_pair"
 _POS = "__citypulse_position"
 
 
+def number_pair(location: Column) -> Column:
+    """The two finite numbers that the whole text is a JSON array of, or NULL.
+
+    The text is parsed as the first of two elements, the second an empty array: text after the
+    first JSON value would end the outer array early or make it longer.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), location, F.lit(",[]]")), "array<array<double>>",
+                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    infinity = F.lit(float("inf"))
+
+    def whole(both: Column) -> Column:
+        pair = F.get(both, 0)
+        return F.when((F.size(both) == 2) & (F.size(F.get(both, 1)) == 0) & (F.size(pair) == 2)
+                      & (F.abs(F.get(pair, 0)) < infinity) & (F.abs(F.get(pair, 1)) < infinity), pair)
+
+    return F.get(F.transform(F.array(parsed), whole), 0)
+
+
 def position_struct(location: Column) -> Column:
     """struct<lat double, lon double>, or NULL when `location` is not a two-number array."""
-    pair = F.from_json(location, "array<double>")
-    ok = (F.size(pair) == 2) & F.get(pair, 0).isNotNull() & F.get(pair, 1).isNotNull()
-    return F.when(ok, F.struct(F.get(pair, 0).alias("lat"), F.get(pair, 1).alias("lon")))
+    pair = number_pair(location)
+    return F.when(pair.isNotNull(), F.struct(F.get(pair, 0).alias("lat"), F.get(pair, 1).alias("lon")))
 
 
 def with_position(df: DataFrame, location: str = "location", lat: str = "lat",
                   lon: str = "lon") -> DataFrame:
     """Adds `lat` and `lon` parsed from `location`, parsing each value once."""
-    pair = F.from_json(F.col(location), "array<double>")
+    pair = number_pair(F.col(location))
     ok = (F.size(F.col(_PAIR)) == 2) & F.get(F.col(_PAIR), 0).isNotNull() \
         & F.get(F.col(_PAIR), 1).isNotNull()
     return (
@@ -48,7 +65,7 @@ def positioned_rows(df: DataFrame, location: str = "location", lat: str = "lat",
     ok = (F.size(F.col(_PAIR)) == 2) & F.get(F.col(_PAIR), 0).isNotNull() \
         & F.get(F.col(_PAIR), 1).isNotNull()
     pos = F.when(ok, F.struct(F.get(F.col(_PAIR), 0).alias(lat), F.get(F.col(_PAIR), 1).alias(lon)))
-    parsed = df.withColumn(_PAIR, F.from_json(F.col(location), "array<double>"))
+    parsed = df.withColumn(_PAIR, number_pair(F.col(location)))
     return (parsed.select(*[F.col(c) for c in df.columns], F.explode(F.array(pos)).alias(_POS))
             .where(F.col(_POS).isNotNull())
             .select(*[F.col(c) for c in df.columns], F.col(f"{_POS}.{lat}").alias(lat),

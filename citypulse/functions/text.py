@@ -34,4 +34,4 @@ def condition_label(condition: Column) -> Column:
 def is_wellformed_base64(text: Column) -> Column:
     """True when `text` is padded base64: length a multiple of 4, only A-Z a-z 0-9 + /,
     then at most two '='."""
-    return (F.length(text) % 4 == 0) & text.rlike(r"^[A-Za-z0-9+/]*={0,2}$")
+    return (F.length(text) % 4 == 0) & text.rlike(r"^[A-Za-z0-9+/]*={0,2}\z")

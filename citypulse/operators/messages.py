@@ -15,12 +15,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from citypulse.feeds import feed_for_topic
+from citypulse.functions.geo import number_pair
 
 # Options of the JSON reader used for every payload.
-DECODE_OPTIONS = {"mode": "PERMISSIVE", "timeZone": "UTC"}
+DECODE_OPTIONS = {"mode": "PERMISSIVE", "timeZone": "UTC", "allowSingleQuotes": "false",
+                  "allowNonNumericNumbers": "false"}
 
 # Options of the JSON writer: ISO-8601 UTC time with six fraction digits and no zone suffix,
 # NULL fields written as null.
@@ -37,8 +39,12 @@ def payload_to_string(messages: DataFrame, column: str = "value") -> DataFrame:
 
 
 def json_decode(text: Column, schema: StructType) -> Column:
-    """The payload text parsed as a struct of `schema`."""
-    return F.from_json(text, schema, DECODE_OPTIONS)
+    """The payload text parsed as a struct of `schema`, NULL if it is not one JSON object.
+
+    The text is parsed as the first of two array elements, so text after the object shows.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), ArrayType(schema), DECODE_OPTIONS)
+    return F.get(F.transform(F.array(parsed), lambda both: F.when(F.size(both) == 2, F.get(both, 0))), 0)
 
 
 def struct_flatten(df: DataFrame, column: str) -> DataFrame:
@@ -80,8 +86,7 @@ def payload_fields(text: Column) -> Column:
 def location_json(location: Column) -> Column:
     """`location` as it goes on the wire: a two-number array is emitted as a JSON array, other
     text as a JSON string, NULL as null."""
-    pair = F.from_json(location, "array<double>")
-    is_pair = (F.size(pair) == 2) & F.get(pair, 0).isNotNull() & F.get(pair, 1).isNotNull()
+    is_pair = number_pair(location).isNotNull()
     as_string = F.to_json(F.array(location))  # ["<escaped text>"]
     return F.when(is_pair, location).when(
         location.isNotNull(), as_string.substr(F.lit(2), F.length(as_string) - 2))

@@ -137,7 +137,7 @@ def quarantine_stream(spark: SparkSession, source: TopicSource, root: str, trigg
         try:
             bad = checked.where(F.col("reason").isNotNull()).select(
                 "topic", "partition", "offset", "reason",
-                F.when(F.col("value").isNotNull(), F.decode(F.col("value"), "UTF-8")).alias("raw_value"))
+                F.when(F.col("value").isNotNull(), F.make_valid_utf8(F.col("value").cast("string"))).alias("raw_value"))
             bad.write.mode("overwrite").parquet(f"{root}/quarantine/batch-{batch_id:010d}")
             good = checked.where(F.col("reason").isNull())
             for table in FEED_ORDER:

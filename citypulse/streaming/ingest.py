@@ -115,7 +115,13 @@ def run_feeds(spark: SparkSession, source: TopicSource, layout: FeedLayout,
             _drain(hop1)
             _drain(hop2)
         else:
-            spark.streams.awaitAnyTermination()
+            # Streams of this session that ended earlier would end the wait at once.
+            spark.streams.resetTerminated()
+            if all(q.isActive for q in hop1 + hop2):
+                spark.streams.awaitAnyTermination()
+            ended = next((q for q in hop1 + hop2 if not q.isActive and q.exception() is None), None)
+            if ended:
+                raise RuntimeError(f"stream {ended.id} ended by itself")
     finally:
         _stop_all(hop1 + hop2)
     failed = [q for q in hop1 + hop2 if q.exception() is not None]

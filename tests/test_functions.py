@@ -50,3 +50,26 @@ def test_base64_shape(spark):
     df = spark.createDataFrame([("QUJD",), ("QUI=",), ("QQ==",), ("QUJ",), ("QU*D",), ("Q===",)], "s string")
     assert [r[0] for r in df.select(is_wellformed_base64(F.col("s"))).collect()] == [
         True, True, True, False, False, False]
+
+
+def test_only_whole_arrays_of_two_numbers_are_positions(spark):
+    from citypulse.functions.geo import position_struct
+    from pyspark.sql import functions as F
+
+    texts = ["[1.5,2.5]", " [1, -2e1] ", "[1.5,2.5] x", '["NaN","Infinity"]', "[1,2]] x", "[1,2],[3,4]", "[1,null]", "{}", "", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r.i: r.p and tuple(r.p) for r in rows.select("i", position_struct(F.col("t")).alias("p")).collect()}
+    assert got == {0: (1.5, 2.5), 1: (1.0, -20.0)} | {i: None for i in range(2, len(texts))}
+
+
+def test_only_single_objects_are_decoded(spark):
+    from citypulse.operators.messages import json_decode
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import DoubleType, StringType, StructType
+
+    schema = StructType().add("id", StringType()).add("speed", DoubleType())
+    texts = ['{"id":"a","speed":1}', '{"id":"a","speed":"NaN"}', '{"id":"a"}{"id":"b"}', '{"id":"a"} x', "{'id':'a'}",
+             '{"id":"a"}] x', '{"id":"a"},{"id":"b"}', "[]", "5", "", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r.i: (r.id, r.speed) for r in rows.select("i", json_decode(F.col("t"), schema).alias("r")).select("i", "r.*").collect()}
+    assert got == {0: ("a", 1.0), 1: ("a", None)} | {i: (None, None) for i in range(2, len(texts))}
