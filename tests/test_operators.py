@@ -138,3 +138,10 @@ def test_zone_marts_accept_already_parsed_positions(spark, sf_dir):
     parsed = with_position(vehicle).drop("location")
     a, b = zones.avg_speed_by_zone(vehicle), zones.avg_speed_by_zone(parsed)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_asof_join_looks_back_over_several_hours(spark):
+    reading = spark.createDataFrame([("r", "veh-1", at(160), None, 50.0, None, None, None, None, None)], VEHICLE_SCHEMA)
+    weather = spark.createDataFrame([("w", "veh-1", None, at(20), 10.0, "Rain", 1.0, 2.0, 50, 1.0)], WEATHER_SCHEMA)
+    found = {m: ticks.weather_asof_join(reading, weather, m).first().weather_id for m in (90, 139, 140, 150, 300)}
+    assert found == {90: None, 139: None, 140: "w", 150: "w", 300: "w"}
