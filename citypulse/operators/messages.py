@@ -3,8 +3,8 @@
 Decoding is permissive, as a feed must never stop on one bad message: a payload that is NULL or
 not a single JSON object gives a row of NULLs; a missing field, or one whose value does not fit
 its type, is NULL while the other fields are kept. Field names match case-sensitively and extra
-fields are ignored. Timestamps without a zone are UTC, ones with an offset are converted, and a
-JSON number is epoch seconds. A non-text JSON value in a text column (the `[lat, lon]` array in
+fields are ignored. Timestamps are ISO-8601 text, in UTC unless they have an offset, or epoch
+seconds as a JSON number, fractions included; other text is NULL. A non-text JSON value in a text column (the `[lat, lon]` array in
 `location`, a numeric id) is kept as compact JSON text.
 
 All of it is one `from_json` per message, inside a single projection, and works unchanged on
@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType, TimestampType, VariantType
 
 from citypulse.feeds import feed_for_topic
 from citypulse.functions.geo import number_pair
@@ -24,6 +24,11 @@ from citypulse.functions.geo import number_pair
 DECODE_OPTIONS = {"mode": "PERMISSIVE", "timeZone": "UTC", "allowSingleQuotes": "false",
                   "allowNonNumericNumbers": "false"}
 
+# ISO-8601 dates, alone or with a time and an offset.
+ISO_DATE = r"^\d{4}-\d{2}-\d{2}"
+ISO_OFFSET = r"(Z|[+-]\d{2}(:?\d{2})?)"
+ISO_TIME = rf"{ISO_DATE}[T ]\d{{2}}:\d{{2}}(:\d{{2}}(\.\d+)?)?{ISO_OFFSET}?\z"
+
 # Options of the JSON writer: ISO-8601 UTC time with six fraction digits and no zone suffix,
 # NULL fields written as null.
 ENCODE_OPTIONS = {
@@ -38,13 +43,33 @@ def payload_to_string(messages: DataFrame, column: str = "value") -> DataFrame:
     return messages.select(F.col(column).cast("string").alias("value"))
 
 
+def json_time(value: Column) -> Column:
+    """The timestamp that a JSON value (a variant) states: ISO-8601 text or a number of epoch seconds."""
+    kind, text = F.schema_of_variant(value), F.try_variant_get(value, "$", "string")
+    # Spark's cast reads an offset only after seconds.
+    full = F.regexp_replace(text, r"^(.{10}[T ]\d{2}:\d{2})(?!:)", "$1:00")
+    stated = F.when(text.rlike(ISO_DATE + r"\z"), F.concat(text, F.lit("T00:00:00Z"))).when(
+        text.rlike(ISO_TIME), F.when(text.rlike(rf":.*{ISO_OFFSET}\z"), full).otherwise(F.concat(full, F.lit("Z"))))
+    seconds = F.try_variant_get(value, "$", "decimal(18,6)")
+    return F.when(kind == "STRING", stated.try_cast("timestamp")).when(
+        kind.rlike("^(BIGINT|DECIMAL|DOUBLE)"), F.timestamp_seconds(seconds))
+
+
 def json_decode(text: Column, schema: StructType) -> Column:
     """The payload text parsed as a struct of `schema`, NULL if it is not one JSON object.
 
     The text is parsed as the first of two array elements, so text after the object shows.
     """
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), ArrayType(schema), DECODE_OPTIONS)
-    return F.get(F.transform(F.array(parsed), lambda both: F.when(F.size(both) == 2, F.get(both, 0))), 0)
+    is_time = {f.name: isinstance(f.dataType, TimestampType) for f in schema.fields}
+    raw = StructType([StructField(f.name, VariantType() if is_time[f.name] else f.dataType) for f in schema.fields])
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), ArrayType(raw), DECODE_OPTIONS)
+
+    def record(both: Column) -> Column:
+        first = F.get(both, 0)
+        fields = [(json_time(first[name]) if time else first[name]).alias(name) for name, time in is_time.items()]
+        return F.when((F.size(both) == 2) & first.isNotNull(), F.struct(*fields))
+
+    return F.get(F.transform(F.array(parsed), record), 0)
 
 
 def struct_flatten(df: DataFrame, column: str) -> DataFrame:

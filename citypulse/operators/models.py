@@ -1,8 +1,8 @@
 """Models over the feeds: weather-speed regression, zone-flow PageRank, incident hot-spot
 clustering and an incident-risk classifier.
 
-Fitting is distributed: the regression reduces to one aggregation of co-moments, PageRank is a
-join and aggregation per iteration, and clustering and classification use Spark ML. The driver
+Fitting is distributed: the regression reduces to one aggregation of co-moments, PageRank is an
+aggregation per step, and clustering and classification use Spark ML. The driver
 only ever holds model-sized results (a 3x3 system, k centres, a coefficient vector).
 """
 
@@ -11,12 +11,13 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citypulse.functions.geo import positioned_rows
 from citypulse.functions.text import is_real_incident
 from citypulse.operators.ticks import TICK, one_row_per_tick
+from citypulse.session import new_run_dir
 
 REGRESSORS = ["temperature", "precipitation", "windSpeed"]
 
@@ -59,88 +60,60 @@ def speed_weather_regression(vehicle: DataFrame, weather: DataFrame) -> DataFram
     return spark.createDataFrame(rows, "term string, coefficient double, n_rows bigint")
 
 
-def zone_flow_pagerank(flows: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-                       max_iter: int = 1000, checkpoint_every: int = 10,
+def zone_flow_pagerank(flows: DataFrame, damping: float = 0.85, tol: float = 1e-10, check_every: int = 10,
                        edges_per_partition: int = 1_000_000) -> DataFrame:
     """PageRank of zones over the weighted transition graph `flows` (from `zone_transition_flows`).
 
     r(v) = (1 - d)/N + d * (sum_u r(u) w(u,v) / W(u) + sum over dangling u of r(u)/N), iterated
-    from the uniform vector until the summed absolute change is below `tol`.
-
-    Each zone's outgoing edges are kept as an adjacency list (bounded by its neighbours), built
-    once and checkpointed, and travels with each zone's rank row. An iteration is one pass over
-    the ranks: every zone emits its own row and one contribution per out-edge, aggregated by
-    target zone (one shuffle). The previous ranks appear once in each iteration's plan, so plans
-    grow linearly; they are cached per iteration and
-    checkpointed into the session's checkpoint folder every `checkpoint_every` iterations. One
-    small aggregate per iteration returns both the change and the next dangling mass.
+    until a step changes the ranks by less than `tol` in sum. The share of dangling zones only
+    scales all ranks alike, so the steps leave it out and the result is scaled to a sum of 1.
+
+    A step shrinks the change at least by the damping factor, so the loop ends for any damping
+    under 1. Each zone's outgoing edges are an adjacency list (bounded by its neighbours) that
+    travels with its rank, so a step is one shuffle without a join. `check_every` steps run as one
+    job, whose result is stored in the shared working folder.
     """
-    spark: SparkSession = flows.sparkSession
+    if not 0 <= damping < 1:
+        raise ValueError(f"damping must be at least 0 and under 1, not {damping}")
+    root = new_run_dir(flows.sparkSession, "pagerank")
     zone_u = F.struct(F.col("from_zone_lat").alias("lat"), F.col("from_zone_lon").alias("lon"))
     zone_v = F.struct(F.col("to_zone_lat").alias("lat"), F.col("to_zone_lon").alias("lon"))
-    edges = flows.select(zone_u.alias("u"), zone_v.alias("v"), F.col("n_transitions").cast("double").alias("w"))
-    adjacency = (edges.groupBy("u")
-                 .agg(F.collect_list(F.struct("v", "w")).alias("out"), F.sum("w").alias("out_weight"))
-                 .select(F.col("u").alias("z"),
-                         F.transform("out", lambda e: F.struct(e["v"].alias("v"),
-                                                               (e["w"] / F.col("out_weight")).alias("p"))).alias("out")))
-    nodes = (adjacency.select("z").union(edges.select(F.col("v").alias("z"))).distinct()
-             .join(adjacency, "z", "left")
-             .select("z", F.coalesce("out", F.array().cast("array<struct<v:struct<lat:bigint,lon:bigint>,p:double>>"))
-                     .alias("out"))).checkpoint()
-    n_nodes = nodes.count()
-    if n_nodes == 0:
-        return spark.createDataFrame([], "zone_lat bigint, zone_lon bigint, rank double")
-    # The loop runs many small, identical iterations over a graph of known size: size their
-    # shuffles from the edge count and skip adaptive re-planning, restoring both afterwards.
-    n_edges = edges.count()
-    keys = ["spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions"]
-    saved = {k: spark.conf.get(k) for k in keys}
-    parts = max(1, min(int(saved["spark.sql.shuffle.partitions"]), math.ceil(n_edges / edges_per_partition)))
+    edge = F.struct(zone_v.alias("v"), F.col("n_transitions").cast("double").alias("w"))
+    ends = F.array(F.struct(zone_u.alias("z"), edge.alias("e")), F.struct(zone_v.alias("z"), F.lit(None).alias("e")))
+    (flows.select(F.inline(ends)).groupBy("z").agg(F.collect_list("e").alias("out"), F.sum("e.w").alias("w"))
+     .select("z", F.transform("out", lambda e: F.struct(e["v"].alias("v"), (e["w"] / F.col("w")).alias("p"))).alias("out"),
+             F.lit(1.0).alias("r"))
+     .write.parquet(f"{root}/0"))
+
+    # Many small, equal steps: a session of their own sizes their shuffles by the number of edges
+    # and plans each job once.
+    spark = flows.sparkSession.newSession()
+    ranks, step = spark.read.parquet(f"{root}/0"), 0
+    n_edges = ranks.agg(F.sum(F.size("out"))).first()[0] or 0
     spark.conf.set("spark.sql.adaptive.enabled", "false")
-    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
-    try:
-        return _iterate_ranks(nodes, n_nodes, damping, tol, max_iter, checkpoint_every)
-    finally:
-        for k, v in saved.items():
-            spark.conf.set(k, v)
-
-
-def _iterate_ranks(nodes: DataFrame, n_nodes: int, damping: float, tol: float, max_iter: int,
-                   checkpoint_every: int) -> DataFrame:
-    # Rank rows carry their zone's adjacency list, so an iteration needs no join.
-    ranks = nodes.select("z", "out", F.lit(1.0 / n_nodes).alias("r")).checkpoint()
-    dangling = ranks.where(F.size("out") == 0).select(F.coalesce(F.sum("r"), F.lit(0.0))).first()[0]
-    base = (1.0 - damping) / n_nodes
-    cached: list[DataFrame] = []
-    for it in range(1, max_iter + 1):
-        own = F.array(F.struct(F.col("z").alias("t"), F.lit(0.0).alias("c"), F.col("r").alias("old"),
-                               F.col("out").alias("out")))
-        sent = F.transform("out", lambda e: F.struct(e["v"].alias("t"), (F.col("r") * e["p"]).alias("c"),
-                                                     F.lit(None).cast("double").alias("old"),
-                                                     F.lit(None).cast(nodes.schema["out"].dataType).alias("out")))
-        emitted = ranks.select(F.explode(F.concat(own, sent)).alias("e"))
-        spread = F.lit(float(dangling) / n_nodes)
-        new = (emitted.groupBy(F.col("e.t").alias("z"))
-               .agg(F.sum("e.c").alias("inflow"), F.max("e.old").alias("old"),
-                    F.first("e.out", ignorenulls=True).alias("out"))
-               .select("z", "out", "old", (F.lit(base) + F.lit(damping) * (F.col("inflow") + spread)).alias("r")))
-        new = new.checkpoint(eager=True) if it % checkpoint_every == 0 else new.cache()
-        cached.append(new)
-        stats = new.agg(F.sum(F.abs(F.col("r") - F.col("old"))).alias("delta"),
-                        F.coalesce(F.sum(F.when(F.size("out") == 0, F.col("r"))), F.lit(0.0)).alias("dangling")).first()
-        ranks, dangling = new.select("z", "out", "r"), stats["dangling"]
-        if it % checkpoint_every == 0:
-            for old in cached[:-1]:
-                old.unpersist()
-            cached = cached[-1:]
-        if stats["delta"] < tol:
+    spark.conf.set("spark.sql.shuffle.partitions", str(max(1, math.ceil(n_edges / edges_per_partition))))
+    while True:
+        for _ in range(check_every):
+            ranks = _next_ranks(ranks, damping)
+        step += check_every
+        ranks.write.parquet(f"{root}/{step}")
+        ranks = spark.read.parquet(f"{root}/{step}")
+        total, change = ranks.agg(F.sum("r"), F.sum(F.abs(F.col("r") - F.col("old")))).first()
+        if not total or change < tol * total:
             break
-    result = ranks.select(F.col("z.lat").alias("zone_lat"), F.col("z.lon").alias("zone_lon"),
-                          F.col("r").alias("rank")).checkpoint()
-    for old in cached:
-        old.unpersist()
-    return result
+    return flows.sparkSession.read.parquet(f"{root}/{step}").select(
+        F.col("z.lat").alias("zone_lat"), F.col("z.lon").alias("zone_lon"), (F.col("r") / F.lit(total or 1.0)).alias("rank"))
+
+
+def _next_ranks(ranks: DataFrame, damping: float) -> DataFrame:
+    """One step: every zone sends its own row and a share of its rank along each outgoing edge."""
+    no_edges = F.lit(None).cast(ranks.schema["out"].dataType)
+    own = F.array(F.struct("z", F.lit(0.0).alias("c"), F.col("r").alias("old"), "out"))
+    sent = F.transform("out", lambda e: F.struct(e["v"].alias("z"), (F.col("r") * e["p"]).alias("c"),
+                                                 F.lit(None).cast("double").alias("old"), no_edges.alias("out")))
+    return (ranks.select(F.inline(F.concat(own, sent))).groupBy("z")
+            .agg(F.sum("c").alias("inflow"), F.max("old").alias("old"), F.first("out", ignorenulls=True).alias("out"))
+            .select("z", "out", "old", (F.lit(1 - damping) + F.lit(damping) * F.col("inflow")).alias("r")))
 
 
 def incident_positions(emergency: DataFrame) -> DataFrame:

@@ -98,7 +98,8 @@ def compact(spark: SparkSession, src: str, dst: str, target_bytes: int = 128 * 1
     merged without a shuffle (`coalesce`), since row order inside a table carries no meaning.
     """
     df = spark.read.format(fmt).load(src)
-    size = fs.total_bytes(spark, df.inputFiles())
+    # Spark's own statistics of the listed files; no request per file.
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     n_files = max(1, math.ceil(size / target_bytes))
     df.coalesce(n_files).write.format(fmt).mode("error").save(dst)
     return n_files

@@ -39,15 +39,6 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
 
 
-def total_bytes(spark: SparkSession, files: list[str]) -> int:
-    """Summed length of `files`."""
-    size = 0
-    for name in files:
-        fs, hpath = _fs_and_path(spark, name)
-        size += int(fs.getFileStatus(hpath).getLen())
-    return size
-
-
 def data_files(spark: SparkSession, path: str) -> list[str]:
     """Visible data files under `path`, recursively (names starting with '_' or '.' skipped)."""
     fs, hpath = _fs_and_path(spark, path)

@@ -53,7 +53,7 @@ def compact(v) -> str:
 def parse_time(v):
     if isinstance(v, bool):
         return None
-    if isinstance(v, int):
+    if isinstance(v, (int, float)):
         return dt.datetime(1970, 1, 1) + dt.timedelta(seconds=v)
     if not isinstance(v, str) or not v:
         return None

@@ -129,3 +129,16 @@ def test_incident_response_by_zone_matches_resolution_times(spark, sf_dir):
         assert g.n_resolved == len(xs)
         assert abs(g.mean_minutes - sum(xs) / len(xs)) < 1e-9 and g.max_minutes == max(xs)
         assert within_rank_error(xs, g.p50_minutes, 0.5)
+
+
+def test_pagerank_converges_at_high_damping_and_keeps_session_settings(spark):
+    row = "from_zone_lat bigint, from_zone_lon bigint, to_zone_lat bigint, to_zone_lon bigint, n_transitions bigint"
+    flows = spark.createDataFrame([(1, 1, 2, 2, 3), (2, 2, 1, 1, 1), (2, 2, 3, 3, 1)], row)
+    before = [spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions")]
+    got = {r.zone_lat: r.rank for r in models.zone_flow_pagerank(flows, damping=0.99, tol=1e-8).collect()}
+    # Zone 3 is dangling: its rank is shared by all zones.
+    step = np.array([[0, 0.5, 1 / 3], [1, 0, 1 / 3], [0, 0.5, 1 / 3]])
+    want = np.linalg.solve(np.eye(3) - 0.99 * step, np.full(3, 0.01 / 3))
+    assert np.allclose([got[1], got[2], got[3]], want, atol=1e-6)
+    assert before == [spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions")]
+    assert models.zone_flow_pagerank(flows.where("false")).count() == 0

@@ -43,6 +43,17 @@ def test_timestamps_zone_less_offset_and_epoch_seconds(spark):
     assert utc[4] is None and rows[4].speed == 1.5
 
 
+def test_timestamps_with_fractions_and_other_text(spark):
+    rows = decode(spark, ['{"timestamp":1704096030.5}', '{"timestamp":"2024-01-01"}',
+                          '{"timestamp":"2024-01-01T08:00+02:00"}', '{"timestamp":"12:30","speed":1.5}',
+                          '{"timestamp":"1704096030","speed":1.5}', '{"timestamp":true,"speed":1.5}',
+                          '{"timestamp":"2024-13-01T08:00","speed":1.5}', '{"timestamp":1e300,"speed":1.5}'])
+    assert rows[0].timestamp == dt.datetime(2024, 1, 1, 8, 0, 30, 500000)
+    assert rows[1].timestamp == dt.datetime(2024, 1, 1)
+    assert rows[2].timestamp == dt.datetime(2024, 1, 1, 6, 0)
+    assert [(r.timestamp, r.speed) for r in rows[3:]] == [(None, 1.5)] * 5
+
+
 def test_mistyped_fields_are_null_and_others_kept(spark):
     rows = decode(spark, ['{"speed":20}', '{"speed":"12.5","year":2024}', '{"year":2024.5,"speed":1.5}',
                           '{"id":7}', '{"id":"h","fueltype":"x","extra":1}'])
