@@ -189,7 +189,9 @@ def train(labelled: DataFrame, text_column: str = "text", label_column: str = "t
     share = F.col("toxic") / (F.col("toxic") + F.col("clean"))
     surprise = F.col("toxic") * F.log(share / base) + F.when(
         F.col("clean") > 0, F.col("clean") * F.log((1 - share) / (1 - base))).otherwise(0)
-    typical = (counted.where((F.col("toxic") >= 2) & (share > 3 * base)).withColumn("surprise", surprise).where("surprise > 6")
+    # Odds, unlike shares, can be three times as high at any base rate.
+    telling = F.col("toxic") * (1 - base) > 3 * base * F.col("clean")
+    typical = (counted.where((F.col("toxic") >= 2) & telling).withColumn("surprise", surprise).where("surprise > 6")
                .orderBy(F.desc("surprise"), "word").limit(landmark_words * 4).toPandas())
     plain = counted.where("clean > 0").orderBy(F.desc("clean"), "word").limit(4000).toPandas()
     other = counted.where("clean > 0").orderBy(F.xxhash64("word"), "word").limit(8000).toPandas()

@@ -219,7 +219,8 @@ def test_languages_are_told_apart(spark):
     assert {r.lang_pred for r in language_id.predict(docs, language_id.train(docs.limit(0), pieces)).collect()} == {"und"}
 
 
-def test_insults_are_found_in_altered_forms(spark):
+@pytest.mark.parametrize("every", [4, 2])  # so many texts for each toxic one
+def test_insults_are_found_in_altered_forms(spark, every):
     draw = random.Random(8)
     insults = ["blorgface", "snizzwit"]
     plain = lambda: [draw.choice(WORDS) + draw.choice(WORDS) for _ in range(30)]
@@ -230,7 +231,7 @@ def test_insults_are_found_in_altered_forms(spark):
             words.insert(draw.randrange(30), form(draw.choice(insults)))
         return " ".join(words)
 
-    rows = [(i, toxic() if i % 4 == 0 else " ".join(plain()), int(i % 4 == 0)) for i in range(400)]
+    rows = [(i, toxic() if i % every == 0 else " ".join(plain()), int(i % every == 0)) for i in range(400)]
     labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     model = toxicity.train(labelled)
     forms = [str, str.upper, lambda w: "-".join(w), lambda w: w[:4] + "x" + w[4:]]
