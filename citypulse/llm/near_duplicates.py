@@ -22,11 +22,11 @@ from citypulse.llm.hashing import BASE, mix, shingles, words
 #: probability 0.9999 (each tree: 0.94, as of a branching process with 1.6 shared children).
 TREES, BRANCHES, LEVELS = 4, 2, 3
 SIGNATURE = TREES * sum(BRANCHES ** k for k in range(1, LEVELS + 1))
-#: Most documents that one task compares with each other; larger nodes are cut into such blocks.
+#: About how many members of a leaf one task holds; larger leaves are spread over such blocks.
 BLOCK = 2000
 #: Share of equal signature values from which a pair becomes a candidate. At a similarity of 0.8
 #: the share of 56 values stays above this but for one pair in a million.
-CANDIDATE, CLOSE, VERY_CLOSE = 0.5, 0.8, 0.95
+CANDIDATE = 0.5
 
 _FACTORS = mix(np.arange(1, SIGNATURE + 1, dtype=np.uint64) * np.uint64(BASE)) | np.uint64(1)
 
@@ -73,95 +73,162 @@ def _leaves(rows: pa.Table) -> dict:
     return {"node": np.concatenate(nodes).view(np.int64), "id": np.tile(rows["id"].to_numpy(), len(nodes))}
 
 
-def _compare(batches):
-    """Candidate pairs among the rows of each block, which arrive sorted by node, salt and id.
+def _visits(batches, read):
+    """(node, probes, members) of each block, read from rows sorted by node, block, probe and id."""
+    key, members = None, []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        node, block, probe = (batch[c].to_numpy() for c in ("node", "block", "probe"))
+        new = (node[1:] != node[:-1]) | (block[1:] != block[:-1]) | (probe[1:] != probe[:-1])
+        cuts = np.flatnonzero(np.concatenate([[True], new, [True]]))
+        for start, end in zip(cuts[:-1], cuts[1:]):
+            if key != (node[start], block[start]):
+                key, members = (node[start], block[start]), []
+            part = read(batch.slice(start, end - start))
+            if not probe[start]:
+                members.append(part)
+            elif members:
+                yield node[start], part, members
+
+
+def _pairs(found):
+    """Record batches of the (node, ids, other ids, likeness) in `found`, many of them together."""
+    waiting, size = [], 0
+    for node, one, two, same in found:
+        waiting.append((np.full(len(one), node), np.minimum(one, two), np.maximum(one, two), same.astype(np.int64)))
+        size += len(one) + 1
+        if size > 1 << 16:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*waiting)], ["node", "a", "b", "same"])
+            waiting, size = [], 0
+    if waiting:
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*waiting)], ["node", "a", "b", "same"])
+
+
+def _likest(row: np.ndarray, group: np.ndarray, same: np.ndarray) -> np.ndarray:
+    """Where the likest pair of each row and group is."""
+    order = np.lexsort((-same.astype(np.int64), group, row))
+    row, group = row[order], group[order]
+    return order[np.append(True, (row[1:] != row[:-1]) | (group[1:] != group[:-1]))[:len(row)]]
+
+
+def _look_alikes(first: bool):
+    """Pairs each probe with the likest member of every other component whose signature is close.
 
-    Every row is compared with all rows before it in its block. Rows whose signatures are close
-    form clusters; a row is paired with the likest row of every cluster that it may belong to.
-    So each row gets as many pairs as there are clusters around it, not as many as it has copies.
+    With `first`, only with the likest one of all that have smaller ids.
     """
-    key, ids, signs, cluster = None, [], np.zeros((0, SIGNATURE), np.uint8), np.zeros(0, np.int64)
-    for batch in batches:
-        first, second, lead, lead_node = [], [], [], []
-        rows = zip(batch["node"].to_pylist(), batch["salt"].to_pylist(), batch["id"].to_pylist(),
-                   batch["short"].to_pylist(), batch["blocks"].to_pylist())
-        for node, salt, row, short, blocks in rows:
-            sign = np.frombuffer(short, np.uint8)
-            if key != (node, salt):
-                key, ids = (node, salt), []
-            n, own, best = len(ids), len(ids), 0.0
-            if n == len(signs):
-                signs = np.concatenate([signs, np.zeros((max(8, n), SIGNATURE), np.uint8)])
-                cluster = np.concatenate([cluster, np.zeros(max(8, n), np.int64)])
-            if n:
-                same = (signs[:n] == sign).mean(1)
-                near = np.flatnonzero(same >= CANDIDATE)
-                for one in set(cluster[near].tolist()):
-                    members = near[cluster[near] == one]
-                    likest = members[same[members].argmax()]
-                    first.append(ids[likest])
-                    second.append(row)
-                    if same[likest] >= CLOSE:
-                        if own < n:
-                            cluster[:n][cluster[:n] == one] = own
-                        else:
-                            own = one
-                    best = max(best, same[likest])
-            ids.append(row)
-            signs[n], cluster[n] = sign, own
-            if blocks > 1 and best < VERY_CLOSE:
-                lead.append(row)
-                lead_node.append(node)
-        yield pa.RecordBatch.from_pydict({
-            "a": pa.array(first + lead, pa.int64()), "b": pa.array(second + [None] * len(lead), pa.int64()),
-            "node": pa.array([None] * len(first) + lead_node, pa.int64())})
-
-
-def _candidates(classes: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b), a < b, of classes that share a leaf and look alike.
-
-    From a node with more than one block, all classes but those very close to an earlier one go
-    down the trees again, until every node fits one block.
+    def read(rows: pa.RecordBatch):
+        signs = np.frombuffer(b"".join(rows["content"].to_pylist()), np.uint8).reshape(rows.num_rows, SIGNATURE)
+        return rows["id"].to_numpy(), rows["component"].to_numpy(), np.ascontiguousarray(signs.T)
+
+    def compare(batches):
+        for node, (own_ids, own_groups, own_signs), members in _visits(batches, read):
+            ids, groups, signs = (np.concatenate(column, -1) for column in zip(*members))
+            step = max(1, (1 << 18) // len(ids))
+            for part in (slice(k, k + step) for k in range(0, len(own_ids), step)):
+                same = np.zeros((len(own_ids[part]), len(ids)), np.uint8)
+                for own, other in zip(own_signs, signs):
+                    same += own[part, None] == other
+                near = (same >= CANDIDATE * SIGNATURE) & (own_groups[part, None] != groups)
+                if first:
+                    near &= ids < own_ids[part, None]
+                row, other = np.nonzero(near)
+                same = same[row, other]
+                best = _likest(row, np.zeros(len(row)) if first else groups[other], same)
+                yield node, ids[other[best]], own_ids[part][row[best]], same[best]
+
+    return lambda batches: _pairs(compare(batches))
+
+
+def _linked(k: int, percent: int):
+    """Pairs each probe with the likest linked member of every other component, by full shingle sets."""
+    def read(rows: pa.RecordBatch):
+        sets = [v[a:b] for found in words(rows["content"]) for v, at in [shingles(found, k)] for a, b in zip(at[:-1], at[1:])]
+        return rows["id"].to_numpy(), rows["component"].to_numpy(), sets
+
+    def compare(batches):
+        last = None
+        for node, (own_ids, own_groups, own_sets), members in _visits(batches, read):
+            if members is not last:
+                last = members
+                ids, groups = (np.concatenate([m[c] for m in members]) for c in (0, 1))
+                sets = [one for m in members for one in m[2]]
+                sizes = np.array([len(one) for one in sets])
+                values, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+                order = np.argsort(values, kind="stable")
+                values, owner = values[order], owner[order]
+            for own, group, one in zip(own_ids, own_groups, own_sets):
+                start, end = np.searchsorted(values, one), np.searchsorted(values, one, "right")
+                count = end - start
+                at = np.arange(count.sum()) + np.repeat(start - np.cumsum(count) + count, count)
+                both = np.bincount(owner[at], minlength=len(ids))
+                other = np.flatnonzero((both > 0) & (100 * both >= percent * (len(one) + sizes - both)) & (groups != group))
+                best = other[_likest(np.zeros(len(other)), groups[other], both[other])]
+                yield node, ids[best], np.full(len(best), own), both[best]
+
+    return lambda batches: _pairs(compare(batches))
+
+
+def _compared(leaves: DataFrame, contents: DataFrame, groups: DataFrame | None, compare) -> DataFrame:
+    """Pairs (a, b), a < b, that `compare` finds among classes of different components in a leaf.
+
+    In each leaf the rows outside its largest component are compared with all rows, so a group that
+    is linked already costs nothing. The members of a large leaf are spread over blocks, and each
+    such row visits all of them; before there are components, it visits its own block.
+    """
+    rows = leaves.withColumn("component", F.col("id")) if groups is None else leaves.join(
+        groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    sizes = (rows.groupBy("node", "component").agg(F.count("*").alias("n")).groupBy("node")
+             .agg(F.sum("n").alias("size"), F.count("*").alias("components"),
+                  F.max_by("component", F.struct("n", -F.col("component"))).alias("largest"))
+             .where("components > 1").select("node", "largest", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks")))
+    own = F.pmod(F.xxhash64("id", "node"), F.col("blocks")).cast("int")
+    visited = F.array(own) if groups is None else F.sequence(F.lit(0), F.col("blocks") - 1)
+    visits = F.concat(F.array(F.struct(own.alias("block"), F.lit(0).alias("probe"))), F.when(
+        F.col("component") != F.col("largest"), F.transform(visited, lambda block: F.struct(
+            block.alias("block"), F.lit(1).alias("probe")))).otherwise(F.array()))
+    return (rows.join(sizes, "node").join(contents, "id")
+            .select("node", "id", "component", "content", F.explode(visits).alias("visit"))
+            .select("node", "visit.block", "visit.probe", "id", "component", "content")
+            .repartition("node", "block").sortWithinPartitions("node", "block", "probe", "id")
+            .mapInArrow(compare, "node long, a long, b long, same long"))
+
+
+def _components(classes: DataFrame, docs: DataFrame, k: int, percent: int) -> DataFrame:
+    """(node, component) of the classes that are linked with others.
+
+    First each class is checked against its likest predecessor, which joins most of every group,
+    then against the likest member of every other component near it. Leaves where such a pair was
+    refused are compared once more, on the full sets of all their members. So in the end every
+    pair of look-alikes that share a leaf is in one component or was refused on the full sets.
     """
-    spark = classes.sparkSession
     signs = classes.select("id", "signature")
-    rows = map_arrow(signs, _leaves, "node long, id long")
-    short = map_arrow(signs, lambda t: {"id": t["id"], "short": pa.array(
+    leaves = stored(map_arrow(signs, _leaves, "node long, id long"), "similar-leaves")
+    short = stored(map_arrow(signs, lambda t: {"id": t["id"], "content": pa.array(
         [np.frombuffer(s, np.uint32).astype(np.uint8).tobytes() for s in t["signature"].to_pylist()], pa.binary())},
-        "id long, short binary")
-    pairs, depth = None, 0
-    while True:
-        sizes = (rows.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
-                 .withColumn("blocks", F.ceil(F.col("size") / BLOCK).cast("int")))
-        blocks = (rows.join(sizes, "node").join(short, "id")
-                  .withColumn("salt", F.pmod(F.xxhash64("id", F.lit(depth)), F.col("blocks")).cast("int"))
-                  .repartition("node", "salt").sortWithinPartitions("node", "salt", "id")
-                  .select("node", "salt", "blocks", "id", "short"))
-        found = stored(blocks.mapInArrow(_compare, "a long, b long, node long"), "similar-candidates")
-        new = found.where("b is not null").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        pairs = new if pairs is None else pairs.union(new)
-        leading = found.where("b is null").select("node", F.col("a").alias("id"))
-        if leading.isEmpty():
-            return pairs.distinct()
-        depth += 1
-        rows = _deeper(leading.join(signs, "id"), depth)
-        if depth > 60:
-            raise RuntimeError("a node of the chosen-path trees does not get smaller; raise BLOCK")
-
-
-def _deeper(rows: DataFrame, depth: int) -> DataFrame:
-    """Branches each row's node again, on signature positions drawn anew for node and depth."""
-    def run(t: pa.Table) -> dict:
-        signature = np.frombuffer(b"".join(t["signature"].to_pylist()), np.uint32).reshape(t.num_rows, SIGNATURE)
-        node = t["node"].to_numpy().view(np.uint64)
-        out = []
-        for branch in range(2 * BRANCHES):
-            draw = mix(node + np.uint64(depth * 64 + branch + 1)) % np.uint64(SIGNATURE)
-            value = signature[np.arange(t.num_rows), draw.astype(np.int64)].astype(np.uint64)
-            out.append(mix(node * np.uint64(BASE) + value + np.uint64(branch << 40)))
-        return {"node": np.concatenate(out).view(np.int64), "id": np.tile(t["id"].to_numpy(), len(out))}
+        "id long, content binary"), "short-signatures")
+
+    def texts_of(ids: DataFrame) -> DataFrame:
+        return stored(docs.join(ids.distinct(), "id").dropDuplicates(["id"]), "compared-texts")
+
+    def check(pairs: DataFrame) -> DataFrame:
+        pairs = stored(pairs, "similar-pairs")
+        texts = texts_of(pairs.select(F.col("a").alias("id")).union(pairs.select("b")))
+        return stored(_confirm(pairs, texts, k, percent), "checked-pairs")
+
+    found = _compared(leaves, short, None, _look_alikes(first=True))
+    checked = check(found.groupBy("b").agg(F.max_by("a", F.struct("same", -F.col("a"))).alias("a")).select("a", "b"))
+    groups = connected_components(checked.where("linked").select("a", "b"))
+
+    found = stored(_compared(leaves, short, groups, _look_alikes(first=False)), "similar-candidates")
+    checked = check(found.select("a", "b").distinct())
+    groups = connected_components(checked.where("linked").select("a", "b").union(groups))
 
-    return map_arrow(rows.select("node", "id", "signature"), run, "node long, id long")
+    unsettled = found.join(checked.where("not linked"), ["a", "b"]).select("node").distinct()
+    leaves = stored(leaves.join(unsettled, "node", "left_semi"), "unsettled-leaves")
+    texts = texts_of(leaves.select("id")).withColumnRenamed("text", "content")
+    links = stored(_compared(leaves, texts, groups, _linked(k, percent)).select("a", "b").distinct(), "late-links")
+    return groups if links.isEmpty() else connected_components(links.union(groups))
 
 
 def _confirm(pairs: DataFrame, texts: DataFrame, k: int, percent: int) -> DataFrame:
@@ -198,12 +265,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     sets = ["k1", "k2", "n_shingles"]
     classes = stored(described.where("id is not null and n_shingles > 0").groupBy(*sets)
                      .agg(F.min_by("signature", "id").alias("signature"), F.min("id").alias("id")), "set-classes")
-    pairs = stored(_candidates(classes), "similar-pairs")
-    paired = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    texts = stored(docs.join(paired, "id").dropDuplicates(["id"]), "paired-texts")
-    checked = stored(_confirm(pairs, texts, shingle_words, percent), "checked-pairs")
-    links = checked.where("linked").select("a", "b")
-    groups = connected_components(links)
+    groups = _components(classes, docs, shingle_words, percent)
     named = (classes.join(groups, F.col("id") == F.col("node"), "left")
              .select(*sets, F.coalesce("component", "id").alias("component_id")))
     out = described.select("id", *sets).join(named, sets, "left")

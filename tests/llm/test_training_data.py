@@ -16,6 +16,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from citypulse.llm import byte_bpe, hashing, language_id, toxicity
+from citypulse.llm import near_duplicates as near
 from citypulse.llm.chat_format import format_conversations
 from citypulse.llm.decontamination import cut_spans, drop_contaminated, find_contamination
 from citypulse.llm.fingerprints import _sketches, containment, merge, similarity
@@ -86,6 +87,32 @@ def test_near_duplicates_equal_brute_force(spark, rows, size):
     assert sorted(r.doc_id for r in left.collect() if r.doc_id is not None) == sorted({i for i, g in group.items() if g == i})
 
 
+@pytest.mark.parametrize("block", [2000])
+def test_groups_of_varied_copies_equal_brute_force(spark, monkeypatch, block):
+    """Copies whose likeness is close to the limit: many likest partners are not linked."""
+    monkeypatch.setattr(near, "BLOCK", block)
+    draw = random.Random(3)
+    texts = []
+    for group in range(2):
+        base = [f"w{group}x{k}" for k in range(120)]
+        for copy in range(200):
+            words = list(base)
+            for at in draw.sample(range(120), draw.randint(5, 9)):
+                words[at] = f"new{draw.randrange(3)}"
+            texts.append(" ".join(words))
+    sets = [{tuple(t.split()[i:i + 2]) for i in range(119)} for t in texts]
+    component = list(range(len(texts)))
+    for b, y in enumerate(sets):
+        for a, x in enumerate(sets[:b]):
+            if component[a] != component[b] and 5 * len(x & y) >= 4 * len(x | y):
+                low, high = sorted((component[a], component[b]))
+                component = [low if c == high else c for c in component]
+    assert len(set(component)) > 4
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates(docs, shingle_words=2).collect()}
+    assert [got[i] for i in range(len(texts))] == component
+
+
 def test_contamination_equals_brute_force(spark):
     draw = random.Random(2)
     item = [" ".join(draw.choices(WORDS, k=n)) for n in (30, 13, 5, 20)]
