@@ -87,7 +87,7 @@ def test_near_duplicates_equal_brute_force(spark, rows, size):
     assert sorted(r.doc_id for r in left.collect() if r.doc_id is not None) == sorted({i for i, g in group.items() if g == i})
 
 
-@pytest.mark.parametrize("block", [2000])
+@pytest.mark.parametrize("block", [2000, 50])
 def test_groups_of_varied_copies_equal_brute_force(spark, monkeypatch, block):
     """Copies whose likeness is close to the limit: many likest partners are not linked."""
     monkeypatch.setattr(near, "BLOCK", block)
