@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citypulse.llm import byte_bpe, language_id, toxicity
+from citypulse.llm.collocations import collocations
 from citypulse.llm.common import id_remainder, stored, table
 from citypulse.llm.decontamination import find_contamination
 from citypulse.llm.near_duplicates import near_duplicates
 from citypulse.llm.page_archive import archived_pages
 from citypulse.llm.sharding import extendible_shards
+from citypulse.llm.simhash import simhash_duplicates
 from citypulse.llm.suffix_tree_lm import score_texts
 
 SHARD_BYTES = 128 << 20
@@ -98,3 +100,13 @@ def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = score_texts(table(spark, tables_dir, "documents"), id_remainder("doc_id", 10) != 0)
     return scored.select("doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def document_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 most typical phrases of each language of the documents."""
+    return collocations(table(spark, tables_dir, "documents"))
+
+
+def document_simhashes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SimHash fingerprints of the documents and groups of those that differ in at most two bits."""
+    return simhash_duplicates(table(spark, tables_dir, "documents"))
