@@ -8,11 +8,16 @@ rules are JSON's.
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371.0
 
+#: A number that follows JSON text where it is parsed, drawn anew by every process.
+END_MARK = random.SystemRandom().random()
+
 _PAIR = "__citypulse_pair"
 _POS = "__citypulse_position"
 
@@ -20,16 +25,17 @@ _POS = "__citypulse_position"
 def number_pair(location: Column) -> Column:
     """The two finite numbers that the whole text is a JSON array of, or NULL.
 
-    The text is parsed as the first of two elements, the second an empty array: text after the
-    first JSON value would end the outer array early or make it longer.
+    The text is parsed as the first of two elements, the second an array of `END_MARK`. Text after
+    the first JSON value would end the outer array early or make it longer, and since no text can
+    know the mark, it cannot supply the second element itself.
     """
-    parsed = F.from_json(F.concat(F.lit("["), location, F.lit(",[]]")), "array<array<double>>",
+    parsed = F.from_json(F.concat(F.lit("["), location, F.lit(f",[{END_MARK!r}]]")), "array<array<double>>",
                          {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     infinity = F.lit(float("inf"))
 
     def whole(both: Column) -> Column:
         pair = F.get(both, 0)
-        return F.when((F.size(both) == 2) & (F.size(F.get(both, 1)) == 0) & (F.size(pair) == 2)
+        return F.when((F.size(both) == 2) & (F.get(F.get(both, 1), 0) == END_MARK) & (F.size(pair) == 2)
                       & (F.abs(F.get(pair, 0)) < infinity) & (F.abs(F.get(pair, 1)) < infinity), pair)
 
     return F.get(F.transform(F.array(parsed), whole), 0)

@@ -15,10 +15,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType, TimestampType, VariantType
+from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType, TimestampType, VariantType
 
 from citypulse.feeds import feed_for_topic
-from citypulse.functions.geo import number_pair
+from citypulse.functions.geo import END_MARK, number_pair
+
+# The field that holds END_MARK where a payload is parsed.
+_END = "__end"
 
 # Options of the JSON reader used for every payload.
 DECODE_OPTIONS = {"mode": "PERMISSIVE", "timeZone": "UTC", "allowSingleQuotes": "false",
@@ -58,16 +61,18 @@ def json_time(value: Column) -> Column:
 def json_decode(text: Column, schema: StructType) -> Column:
     """The payload text parsed as a struct of `schema`, NULL if it is not one JSON object.
 
-    The text is parsed as the first of two array elements, so text after the object shows.
+    The text is parsed as the first of two array elements. The second holds `END_MARK`, which no
+    payload can know, so text after the object shows.
     """
     is_time = {f.name: isinstance(f.dataType, TimestampType) for f in schema.fields}
-    raw = StructType([StructField(f.name, VariantType() if is_time[f.name] else f.dataType) for f in schema.fields])
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), ArrayType(raw), DECODE_OPTIONS)
+    raw = StructType([StructField(f.name, VariantType() if is_time[f.name] else f.dataType) for f in schema.fields]
+                     + [StructField(_END, DoubleType())])
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}":{END_MARK!r}}}]')), ArrayType(raw), DECODE_OPTIONS)
 
     def record(both: Column) -> Column:
         first = F.get(both, 0)
         fields = [(json_time(first[name]) if time else first[name]).alias(name) for name, time in is_time.items()]
-        return F.when((F.size(both) == 2) & first.isNotNull(), F.struct(*fields))
+        return F.when((F.size(both) == 2) & (F.get(both, 1)[_END] == END_MARK) & first.isNotNull(), F.struct(*fields))
 
     return F.get(F.transform(F.array(parsed), record), 0)
 
@@ -99,13 +104,13 @@ def decode_by_topic(messages: DataFrame, topic: str) -> DataFrame:
 
 
 def is_json_object(text: Column) -> Column:
-    """True when `text` is one well-formed JSON object; False for NULL, arrays, scalars, junk."""
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+    """True when the whole `text` is one JSON object; False for NULL, arrays, scalars, junk."""
+    return json_decode(text, StructType([StructField("id", StringType())])).isNotNull()
 
 
 def payload_fields(text: Column) -> Column:
-    """Top-level field names of a JSON object payload (NULL when it is not one)."""
-    return F.json_object_keys(text)
+    """Top-level field names of a payload (NULL when it is not one JSON object)."""
+    return F.when(is_json_object(text), F.json_object_keys(text))
 
 
 def location_json(location: Column) -> Column:

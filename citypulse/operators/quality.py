@@ -16,7 +16,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from citypulse.feeds import FEEDS, FEED_ORDER
 from citypulse.functions.time import seconds_between
-from citypulse.operators.messages import DECODE_OPTIONS, is_json_object, payload_fields
+from citypulse.operators.messages import json_decode, payload_fields
 
 FEED_TOPICS = [FEEDS[t].topic for t in FEED_ORDER]
 
@@ -26,13 +26,13 @@ WATERMARK_SECONDS = 120.0
 
 
 def with_key_fields(messages: DataFrame) -> DataFrame:
-    """Adds `record_id` and `event_time` decoded from the payload of feed-topic messages
-    (NULL for other topics)."""
-    rec = F.from_json(F.col("value").cast("string"), KEY_FIELDS, DECODE_OPTIONS)
+    """Adds `is_object` (whether the payload is one JSON object) and, for messages of the feed
+    topics, `record_id` and `event_time`, decoded by the same rules as when they land."""
     feed = F.col("topic").isin(*FEED_TOPICS)
-    return (messages.withColumn("__rec", F.when(feed, rec))
-            .withColumn("record_id", F.col("__rec.id"))
-            .withColumn("event_time", F.col("__rec.timestamp")).drop("__rec"))
+    return (messages.withColumn("__rec", json_decode(F.col("value").cast("string"), KEY_FIELDS))
+            .withColumn("is_object", F.col("__rec").isNotNull())
+            .withColumn("record_id", F.when(feed, F.col("__rec.id")))
+            .withColumn("event_time", F.when(feed, F.col("__rec.timestamp"))).drop("__rec"))
 
 
 def delivery_summary(messages: DataFrame) -> DataFrame:
@@ -51,12 +51,11 @@ def message_quality_report(messages: DataFrame) -> DataFrame:
     Copies are counted on (key, SHA-256 of value) rather than the payload bytes, so the distinct
     count shuffles fixed-size digests instead of whole messages.
     """
-    text = F.col("value").cast("string")
     feed = F.col("topic").isin(*FEED_TOPICS)
     rows = with_key_fields(messages).select(
         "topic",
         F.col("value").isNull().alias("tomb"),
-        (F.col("value").isNotNull() & ~is_json_object(text)).alias("bad"),
+        (F.col("value").isNotNull() & ~F.col("is_object")).alias("bad"),
         (feed & F.col("record_id").isNull()).alias("no_id"),
         (feed & F.col("event_time").isNull()).alias("no_ts"),
         F.struct(F.col("key"), F.sha2(F.col("value"), 256)).alias("kv"))
@@ -145,12 +144,12 @@ def raw_duplicate_audit(tables: dict[str, DataFrame]) -> DataFrame:
 REJECT_REASONS = ["tombstone", "not_json_object", "missing_id", "bad_timestamp"]
 
 
-def reject_reason(value_text: Column, record_id: Column, event_time: Column) -> Column:
-    """Why a decoded message cannot land (NULL when it can)."""
-    return (F.when(value_text.isNull(), F.lit("tombstone"))
-            .when(~is_json_object(value_text), F.lit("not_json_object"))
-            .when(record_id.isNull(), F.lit("missing_id"))
-            .when(event_time.isNull(), F.lit("bad_timestamp")))
+def reject_reason() -> Column:
+    """Why a message with its key fields cannot land (NULL when it can)."""
+    return (F.when(F.col("value").isNull(), F.lit("tombstone"))
+            .when(~F.col("is_object"), F.lit("not_json_object"))
+            .when(F.col("record_id").isNull(), F.lit("missing_id"))
+            .when(F.col("event_time").isNull(), F.lit("bad_timestamp")))
 
 
 # Reference SQL (DuckDB) of the audits that need no payload decoding.

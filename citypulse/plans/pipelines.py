@@ -133,14 +133,8 @@ def append_with_new_columns(spark: SparkSession, layout: FeedLayout, table: str,
             batch.write.mode("append").parquet(layout.raw_path(table))
             promote_tables(spark, layout, {table: schema}, database, repoint=True)
             continue
-        have = {f.name: f for f in schema.fields}
-        for f in batch.schema.fields:
-            if f.name in have and have[f.name].dataType != f.dataType:
-                raise ValueError(f"column {f.name} changes type from {have[f.name].dataType.simpleString()} "
-                                 f"to {f.dataType.simpleString()}")
+        schema = catalog.widened(schema, batch.schema, table)
         batch.write.mode("append").parquet(layout.raw_path(table))  # only once its types are known to fit
-        schema = StructType(list(schema.fields) + [f for f in batch.schema.fields if f.name not in have])
-        catalog.add_columns(spark, database, table, schema)
         promote_tables(spark, layout, {table: schema}, database, repoint=True)
     return spark.table(f"`{database}`.`{table}`")
 

@@ -129,10 +129,7 @@ def quarantine_stream(spark: SparkSession, source: TopicSource, root: str, trigg
     messages = reader.load(folder).where(F.col("topic").isin(*quality.FEED_TOPICS))
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        checked = (quality.with_key_fields(batch)
-                   .withColumn("raw_value", F.col("value").cast("string"))
-                   .withColumn("reason", quality.reject_reason(F.col("raw_value"), F.col("record_id"),
-                                                               F.col("event_time"))))
+        checked = quality.with_key_fields(batch).withColumn("reason", quality.reject_reason())
         checked.persist()
         try:
             bad = checked.where(F.col("reason").isNotNull()).select(

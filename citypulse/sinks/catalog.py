@@ -62,6 +62,16 @@ def register_table(spark: SparkSession, database: str, table: str, schema: Struc
     return f"{database}.{table}"
 
 
+def widened(schema: StructType, other: StructType, table: str) -> StructType:
+    """`schema` with the columns that only `other` has behind it; a changed type is refused."""
+    have = {f.name: f.dataType for f in schema.fields}
+    for f in other.fields:
+        if f.name in have and have[f.name] != f.dataType:
+            raise ValueError(f"column {f.name} of {table} is {have[f.name].simpleString()}; "
+                             f"refusing to change it to {f.dataType.simpleString()}")
+    return StructType([*schema.fields, *(f for f in other.fields if f.name not in have)])
+
+
 def add_columns(spark: SparkSession, database: str, table: str, wider: StructType) -> list[str]:
     """Widens a registered table to `wider`, adding only new columns.
 
@@ -69,16 +79,11 @@ def add_columns(spark: SparkSession, database: str, table: str, wider: StructTyp
     Rows stored before read NULL in the added columns. Returns the added column names.
     """
     current = spark.table(f"`{database}`.`{table}`").schema
-    have = {f.name: f.dataType for f in current.fields}
-    for f in wider.fields:
-        if f.name in have and have[f.name] != f.dataType:
-            raise ValueError(f"column {f.name} of {database}.{table} is {have[f.name].simpleString()}; "
-                             f"refusing to change it to {f.dataType.simpleString()}")
-    added = [f for f in wider.fields if f.name not in have]
+    added = widened(current, wider, f"{database}.{table}").fields[len(current.fields):]
     if added:
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in added)
         spark.sql(f"ALTER TABLE `{database}`.`{table}` ADD COLUMNS ({cols})")
-    spark.catalog.refreshTable(f"{database}.{table}")
+        spark.catalog.refreshTable(f"{database}.{table}")
     return [f.name for f in added]
 
 

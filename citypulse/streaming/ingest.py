@@ -11,7 +11,11 @@ schema before any reader uses it.
 
 Both hops are stateless projections: no shuffle, one task per input split, so they scale with the
 number of topic partitions / files. Restarting on the same checkpoints resumes exactly where the
-last committed batch ended.
+last committed batch ended, so a schedule can call `ingest_new` on one root again and again.
+
+Other jobs may append rows to a raw table too (`append_to_raw`), with columns that it did not have
+before. They are kept beside the rows that hop 1 streams in, since a streamed folder shows only
+what its own stream committed, and hop 2 reads both.
 """
 
 from __future__ import annotations
@@ -25,7 +29,7 @@ from pyspark.sql.types import StructType
 from citypulse.feeds import FEED_ORDER, Feed, feed_for_table
 from citypulse.operators.messages import decode_payloads
 from citypulse.sinks import fs
-from citypulse.sinks.catalog import DEFAULT_DATABASE, create_database, register_table
+from citypulse.sinks.catalog import DEFAULT_DATABASE, add_columns, create_database, register_table, widened
 from citypulse.sinks.files import start_append_stream
 from citypulse.sources.tables import read_table_stream
 from citypulse.sources.topics import TopicSource, read_topic_stream
@@ -45,6 +49,10 @@ class FeedLayout:
     def raw_checkpoint(self, table: str) -> str:
         return f"{self.root}/checkpoints/raw/{table}"
 
+    def added_path(self, table: str) -> str:
+        """Rows of the raw table that other jobs appended."""
+        return f"{self.root}/raw_added/{table}"
+
     def warehouse_path(self, table: str) -> str:
         return f"{self.root}/warehouse/{table}"
 
@@ -60,26 +68,45 @@ def decode_topic_stream(spark: SparkSession, source: TopicSource, feed: Feed,
 
 
 def start_raw_ingest(spark: SparkSession, feed: Feed, source: TopicSource, layout: FeedLayout,
-                     trigger: dict | None = None, max_per_trigger: int | None = None) -> StreamingQuery:
+                     trigger: dict | None = None, max_per_trigger: int | None = None,
+                     fmt: str = "parquet") -> StreamingQuery:
     """Hop 1 for one feed."""
     rows = decode_topic_stream(spark, source, feed, max_per_trigger)
-    return start_append_stream(rows, layout.raw_path(feed.table), layout.raw_checkpoint(feed.table),
+    return start_append_stream(rows, layout.raw_path(feed.table), layout.raw_checkpoint(feed.table), fmt=fmt,
                                trigger=trigger, query_name=None)
 
 
+def raw_schema(spark: SparkSession, layout: FeedLayout, table: str, fmt: str = "parquet") -> StructType:
+    """The feed's columns, then those that the raw table gained from appended rows."""
+    schema, added = feed_for_table(table).schema, layout.added_path(table)
+    if fs.data_files(spark, added):
+        schema = widened(schema, spark.read.format(fmt).option("mergeSchema", "true").load(added).schema, table)
+    return schema
+
+
+def append_to_raw(df: DataFrame, layout: FeedLayout, table: str, fmt: str = "parquet") -> None:
+    """Appends rows to a raw table; it gains the columns that are new. A changed type is refused."""
+    widened(raw_schema(df.sparkSession, layout, table, fmt), df.schema, table)
+    df.write.format(fmt).mode("append").save(layout.added_path(table))
+
+
 def start_warehouse_copy(spark: SparkSession, table: str, schema: StructType, layout: FeedLayout,
                          database: str = DEFAULT_DATABASE, trigger: dict | None = None,
-                         repoint: bool = False) -> StreamingQuery:
-    """Hop 2 for one table: registers `database.table`, then streams raw rows into it."""
-    raw = layout.raw_path(table)
+                         repoint: bool = False, max_per_trigger: int | None = None,
+                         fmt: str = "parquet") -> StreamingQuery:
+    """Hop 2 for one table: registers `database.table`, widens it to `schema` where it has fewer
+    columns, then streams raw rows into it."""
+    raw, added = layout.raw_path(table), layout.added_path(table)
     target = layout.warehouse_path(table)
-    fs.mkdirs(spark, raw)
-    fs.mkdirs(spark, target)
+    for folder in (raw, added, target):
+        fs.mkdirs(spark, folder)
     create_database(spark, database)
-    register_table(spark, database, table, schema, target, repoint=repoint)
-    rows = read_table_stream(spark, raw, schema)
-    return start_append_stream(rows, target, layout.warehouse_checkpoint(table), trigger=trigger,
-                               options={"compression": "snappy"})
+    register_table(spark, database, table, schema, target, fmt=fmt, repoint=repoint)
+    add_columns(spark, database, table, schema)
+    rows = read_table_stream(spark, raw, schema, fmt, max_per_trigger).unionByName(
+        read_table_stream(spark, added, schema, fmt, max_per_trigger))
+    return start_append_stream(rows, target, layout.warehouse_checkpoint(table), fmt=fmt, trigger=trigger,
+                               options={"compression": "snappy"} if fmt in ("parquet", "orc") else None)
 
 
 def _drain(queries: list[StreamingQuery]) -> None:
@@ -95,9 +122,13 @@ def _stop_all(queries: list[StreamingQuery]) -> None:
 
 def run_feeds(spark: SparkSession, source: TopicSource, layout: FeedLayout,
               tables: list[str] | None = None, database: str = DEFAULT_DATABASE,
-              until_drained: bool = True, repoint: bool = False) -> dict[str, str]:
+              until_drained: bool = True, repoint: bool = False, max_per_trigger: int | None = None,
+              fmt: str = "parquet") -> dict[str, str]:
     """Runs both hops of each feed in one application, all streams concurrently.
 
+    `max_per_trigger` bounds each micro-batch (messages of a broker, files otherwise), and `fmt`
+    is the format of the raw and warehouse tables.
+
     With `until_drained` the streams stop once every message available at the start has landed
     in its warehouse table (a bounded run, as a scheduled job or a test does). Otherwise they run
     until one fails, which stops all of them and raises. Returns the registered table names.
@@ -107,10 +138,11 @@ def run_feeds(spark: SparkSession, source: TopicSource, layout: FeedLayout,
     hop1, hop2 = [], []
     try:
         for feed in feeds:
-            hop1.append(start_raw_ingest(spark, feed, source, layout, trigger=trigger))
+            hop1.append(start_raw_ingest(spark, feed, source, layout, trigger, max_per_trigger, fmt))
         for feed in feeds:
-            hop2.append(start_warehouse_copy(spark, feed.table, feed.schema, layout, database,
-                                             trigger=trigger, repoint=repoint))
+            schema = raw_schema(spark, layout, feed.table, fmt)
+            hop2.append(start_warehouse_copy(spark, feed.table, schema, layout, database, trigger, repoint,
+                                             max_per_trigger, fmt))
         if until_drained:
             _drain(hop1)
             _drain(hop2)
@@ -132,6 +164,28 @@ def run_feeds(spark: SparkSession, source: TopicSource, layout: FeedLayout,
     return {feed.table: f"{database}.{feed.table}" for feed in feeds}
 
 
+def ingest_new(spark: SparkSession, source: TopicSource, layout: FeedLayout, database: str = DEFAULT_DATABASE,
+               repoint: bool = False, max_per_trigger: int | None = None, fmt: str = "parquet") -> DataFrame:
+    """One scheduled run over a root that is kept between runs: takes what is new through both hops.
+
+    Returns for each feed `feed, n_new, n_total, n_columns`: the rows that this run added to the
+    warehouse table, its rows and its columns now.
+    """
+    def stored_rows(table: str) -> int:
+        path = layout.warehouse_path(table)
+        fs.mkdirs(spark, path)
+        return spark.read.format(fmt).schema(feed_for_table(table).schema).load(path).count()
+
+    before = {table: stored_rows(table) for table in FEED_ORDER}
+    run_feeds(spark, source, layout, FEED_ORDER, database, repoint=repoint, max_per_trigger=max_per_trigger, fmt=fmt)
+    rows = []
+    for table in FEED_ORDER:
+        now = spark.table(f"`{database}`.`{table}`")
+        total = now.count()
+        rows.append((table, total - before[table], total, len(now.columns)))
+    return spark.createDataFrame(rows, "feed string, n_new bigint, n_total bigint, n_columns int")
+
+
 def ingest_feed(spark: SparkSession, table: str, source: TopicSource, layout: FeedLayout,
                 database: str = DEFAULT_DATABASE, repoint: bool = False) -> DataFrame:
     """Runs both hops for one feed until its topic is drained; returns the warehouse table."""

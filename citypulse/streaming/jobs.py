@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from citypulse.functions.geo import positioned_rows, with_zone
 from citypulse.functions.text import is_real_incident
@@ -79,57 +80,37 @@ class ChangelogTable:
 
     Each micro-batch's changed rows are written to their own folder `batch_id=<n>` (a rerun of
     the same batch overwrites it, so retries are idempotent). The current table is the row of
-    the latest batch for each key. `compact()` writes the current rows as a snapshot tagged with
-    the last batch it covers; reads then start from the newest snapshot and add only the batches
-    after it, so the cost of a read stops growing with the number of batches.
+    the latest batch for each key; without any batch it is empty.
     """
 
     def __init__(self, path: str, keys: list[str]):
         self.path = path
         self.keys = keys
+        self.schema: StructType | None = None
 
-    @property
-    def snapshots(self) -> str:
-        return f"{self.path}_snapshots"
+    def maintain(self, changes: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+        """Starts storing the changes that `changes` emits; the folder belongs to one checkpoint."""
+        claim_sink(changes.sparkSession, self.path, checkpoint)
+        self.schema = changes.schema
+        return (changes.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+                .foreachBatch(self.write_batch).trigger(**(trigger or {"availableNow": True})).start())
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.path))
 
-    def _latest_snapshot(self, spark: SparkSession) -> tuple[str, int] | None:
-        done = [n for n in fs.list_names(spark, self.snapshots) if n.startswith("upto-")
-                and "_SUCCESS" in fs.list_names(spark, f"{self.snapshots}/{n}")]
-        if not done:
-            return None
-        last = max(done, key=lambda n: int(n.split("-", 1)[1]))
-        return f"{self.snapshots}/{last}", int(last.split("-", 1)[1])
-
-    def _changes(self, spark: SparkSession) -> DataFrame:
-        changes = spark.read.parquet(self.path)
-        snap = self._latest_snapshot(spark)
-        if snap is None:
-            return changes
-        path, upto = snap
-        newer = changes.where(F.col("batch_id") > upto)
-        base = spark.read.parquet(path).withColumn("batch_id", F.lit(upto))
-        return base.unionByName(newer.select(*base.columns))
-
     def current(self, spark: SparkSession) -> DataFrame:
         """The latest row per key, as one aggregation combined map-side."""
-        changes = self._changes(spark)
+        reader = spark.read
+        if self.schema is not None:
+            reader = reader.schema(StructType([*self.schema.fields, StructField("batch_id", LongType())]))
+        changes = reader.parquet(self.path)
         cols = [c for c in changes.columns if c != "batch_id"]
         values = [c for c in cols if c not in self.keys]
         latest = F.max(F.struct(F.col("batch_id"), *[F.col(c) for c in values])).alias("__latest")
         return changes.groupBy(*self.keys).agg(latest).select(
             *[F.col(c) if c in self.keys else F.col(f"__latest.{c}").alias(c) for c in cols])
 
-    def compact(self, spark: SparkSession) -> int:
-        """Writes the current rows as a snapshot covering every batch so far; returns its last
-        batch id. Batch folders are kept; later reads skip those the snapshot covers."""
-        upto = spark.read.parquet(self.path).select(F.max("batch_id")).first()[0]
-        self.current(spark).write.mode("overwrite").parquet(f"{self.snapshots}/upto-{upto}")
-        return int(upto)
-
 
 def incident_counts_stream(emergency: DataFrame, table: ChangelogTable, checkpoint: str,
                            trigger: dict | None = None, length: str = "10 minutes") -> StreamingQuery:
@@ -140,8 +121,7 @@ def incident_counts_stream(emergency: DataFrame, table: ChangelogTable, checkpoi
               .agg(F.count(F.lit(1)).alias("n_incidents"), F.count_if(F.col("status") == "Active").alias("n_active"))
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "type",
                       "n_incidents", "n_active"))
-    return (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-            .foreachBatch(table.write_batch).trigger(**(trigger or {"availableNow": True})).start())
+    return table.maintain(counts, checkpoint, trigger)
 
 
 def zone_vehicle_stream(vehicle: DataFrame, table: ChangelogTable, checkpoint: str,
@@ -152,8 +132,7 @@ def zone_vehicle_stream(vehicle: DataFrame, table: ChangelogTable, checkpoint: s
     totals = rows.groupBy("zone_lat", "zone_lon", "vehicle_id").agg(
         F.count(F.lit(1)).alias("n_readings"), F.sum("speed").alias("speed_sum"),
         F.count("speed").alias("speed_n"))
-    return (totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-            .foreachBatch(table.write_batch).trigger(**(trigger or {"availableNow": True})).start())
+    return table.maintain(totals, checkpoint, trigger)
 
 
 def zone_speed_mart(zone_vehicle: DataFrame) -> DataFrame:

@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from citypulse.feeds import VEHICLE_SCHEMA, feed_for_topic
+from citypulse.functions.geo import with_position
 from citypulse.operators.messages import decode_by_topic, decode_payloads, is_json_object, json_encode_keyed
+from citypulse.operators.quality import reject_reason, with_key_fields
 
 
 def decode(spark, payloads):
@@ -104,3 +106,25 @@ def test_encode_writes_nulls_and_six_fraction_digits(spark):
     assert '"vehicle_id":null' in value
     assert '"timestamp":"2024-01-01T08:00:30.000000"' in value
     assert '"location":[51.5,-5.0E-5]' in value
+
+
+def test_text_that_closes_the_parsed_array_itself_is_refused(spark):
+    # Payloads made up to look complete to a lenient parser.
+    crafted = ['{"id":"a"},{}] x', '{"id":"a"} xyz', '{"id":"a"}{"id":"b"}', '{"id":"a"},{"__end":0.5}] x',
+               '{"id":"a"},{"__end":null}]']
+    assert all(all(v is None for v in row) for row in decode(spark, crafted))
+    checked = spark.createDataFrame([(c,) for c in crafted], "v string").select(is_json_object(F.col("v")))
+    assert not any(r[0] for r in checked.collect())
+    places = spark.createDataFrame([("[1,2],[]] x",), ("[1,2],[0.5]] x",), ("[1,2]",)], "location string")
+    assert [r.lat for r in with_position(places).collect()] == [None, None, 1.0]
+
+
+def test_audits_read_messages_as_they_land(spark):
+    # Made-up messages: text after the object, a time without a date, fractional epoch seconds.
+    values = ['{"id":"a","timestamp":"2024-01-01T08:00:30"} xyz', '{"id":"b","timestamp":"12:30"}',
+              '{"id":"c","timestamp":1704096030.5}', None]
+    rows = spark.createDataFrame([("vehicle_data", None if v is None else v.encode(), k) for k, v in enumerate(values)],
+                                 "topic string, value binary, offset int")
+    reasons = with_key_fields(rows).withColumn("reason", reject_reason()).orderBy("offset").collect()
+    assert [r.reason for r in reasons] == ["not_json_object", "bad_timestamp", None, "tombstone"]
+    assert reasons[2].event_time == dt.datetime(2024, 1, 1, 8, 0, 30, 500000)
