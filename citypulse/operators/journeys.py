@@ -12,8 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citypulse.feeds import FEEDS, FEED_ORDER
+from citypulse.functions.geo import haversine_km
+from citypulse.functions.time import seconds_between
 from citypulse.operators.sequences import running_aggregate
 from citypulse.operators.skew import attach_per_key
+from citypulse.sinks.files import stored
 
 # Route of the corridor: origin and destination in microdegrees (latitude, longitude).
 ORIGIN_E6 = (51_507_400, -127_800)
@@ -75,6 +78,36 @@ def trip_until_arrival(rebuilt: DataFrame) -> DataFrame:
             .drop("__arrival_step"))
 
 
+def arrival_time_prediction(rebuilt: DataFrame) -> DataFrame:
+    """Every step before arrival with the minutes that remained and those predicted.
+
+    The prediction is a straight line over the distance left to the destination, fitted for each
+    vehicle to all others: a vehicle's own sums are taken out of the totals, so one pass gives as
+    many models as there are vehicles. It uses the step's own position only. It is NULL if no other
+    vehicle arrives.
+    """
+    first = (rebuilt.where(arrived(F.col("lat_e6"), F.col("lon_e6"))).groupBy("vehicle_id")
+             .agg(F.min(F.struct("step", "event_time")).alias("arrival")))
+    to_go = haversine_km(F.col("lat"), F.col("lon"), *[F.lit(x / 1e6) for x in DESTINATION_E6])
+    steps = (attach_per_key(rebuilt.select("vehicle_id", "step", "event_time", to_go.alias("x")), first, ["vehicle_id"],
+                            "left", spread_by=["vehicle_id", "step"])
+             .where(F.col("arrival").isNull() | (F.col("step") < F.col("arrival.step")))
+             .withColumn("y", seconds_between(F.col("arrival.event_time"), F.col("event_time")) / 60).drop("arrival"))
+    steps = stored(steps, "steps-to-arrival")
+    sums = {"n": F.lit(1), "sx": F.col("x"), "sy": F.col("y"), "sxx": F.col("x") * F.col("x"), "sxy": F.col("x") * F.col("y")}
+    own = steps.groupBy("vehicle_id").agg(*[F.coalesce(F.sum(F.when(F.col("y").isNotNull(), v)), F.lit(0)).alias(k)
+                                            for k, v in sums.items()])
+    total = own.select(F.struct(*[F.sum(k).alias(k) for k in sums])).scalar()
+    n, sx, sy, sxx, sxy = (total[k] - F.col(k) for k in sums)
+    spread = n * sxx - sx * sx
+    slope = F.when(spread > 1e-9 * n * sxx, (n * sxy - sx * sy) / spread).otherwise(0.0)
+    lines = own.select("vehicle_id", n.alias("others"), slope.alias("slope"), sx.alias("others_x"), sy.alias("others_y"))
+    line = (F.col("others_y") - F.col("slope") * F.col("others_x")) / F.col("others") + F.col("slope") * F.col("x")
+    return attach_per_key(steps, lines, ["vehicle_id"], spread_by=["vehicle_id", "step"]).select(
+        "vehicle_id", "step", "event_time", F.col("y").alias("actual_minutes"),
+        F.when(F.col("others") > 0, F.greatest(line, F.lit(0.0))).alias("predicted_minutes"))
+
+
 def location_text(lat: Column, lon: Column) -> Column:
     """'[lat,lon]' with each number in its shortest round-trip decimal form (at least one
     fraction digit), the form a decoded `location` has."""

@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citypulse.functions.geo import positioned_rows
+from citypulse.functions.geo import positioned_rows, with_zone
 from citypulse.functions.text import is_real_incident
 from citypulse.operators.ticks import TICK, one_row_per_tick
 from citypulse.session import new_run_dir
@@ -22,9 +22,11 @@ from citypulse.session import new_run_dir
 REGRESSORS = ["temperature", "precipitation", "windSpeed"]
 
 
-def speed_weather_ticks(vehicle: DataFrame, weather: DataFrame) -> DataFrame:
-    """Ticks with vehicle speed and the three weather regressors, all non-NULL."""
-    v = one_row_per_tick(vehicle, ["speed"]).select(*TICK, "speed")
+def speed_weather_ticks(vehicle: DataFrame, weather: DataFrame, more: list[str] | None = None) -> DataFrame:
+    """Ticks with vehicle speed and the three weather regressors, all non-NULL, and the columns
+    `more` of the vehicle row."""
+    columns = ["speed", *(more or [])]
+    v = one_row_per_tick(vehicle, columns).select(*TICK, *columns)
     w = one_row_per_tick(weather, REGRESSORS).select(*TICK, *REGRESSORS)
     cond = F.col("speed").isNotNull()
     for c in REGRESSORS:
@@ -60,6 +62,37 @@ def speed_weather_regression(vehicle: DataFrame, weather: DataFrame) -> DataFram
     return spark.createDataFrame(rows, "term string, coefficient double, n_rows bigint")
 
 
+def weather_speed_effect_by_zone(vehicle: DataFrame, weather: DataFrame) -> DataFrame:
+    """The regression of speed on weather for every zone, with the precipitation's standard error.
+
+    One aggregation gives each zone's co-moments; the 3x3 systems are solved as column expressions,
+    by taking temperature, then wind, out of what is left. A regressor of which (almost) nothing is
+    left does not have one best coefficient, and the zone's coefficients are NULL.
+    """
+    ticks = with_zone(positioned_rows(speed_weather_ticks(vehicle, weather, ["location"])))
+    names = {"t": "temperature", "w": "windSpeed", "p": "precipitation", "y": "speed"}
+    pairs = [a + b for i, a in enumerate(names) for b in list(names)[i:]]
+    found = ticks.groupBy("zone_lat", "zone_lon").agg(
+        F.count(F.lit(1)).alias("n_ticks"), *[F.avg(c).alias(f"mean_{k}") for k, c in names.items()],
+        *[F.covar_pop(names[a], names[b]).alias(f"{a}{b}") for a, b in pairs])
+    unique = F.col("n_ticks") >= 4
+    for at, used in enumerate("twp"):
+        unique = unique & (F.col(used * 2) > 1e-10 * F.col(f"all_{used}"))
+        found = found.withColumns({f"all_{k}": F.col(k * 2) for k in "twp"} if at == 0 else {})
+        left = list(names)[at + 1:]
+        found = found.withColumns({f"{used}_{k}": F.try_divide(f"{used}{k}", used * 2) for k in left})
+        found = found.withColumns({a + b: F.col(a + b) - F.col(f"{used}{a}") * F.col(f"{used}_{b}")
+                                   for i, a in enumerate(left) for b in left[i:]})
+    b_p = F.col("p_y")
+    b_w = F.col("w_y") - F.col("w_p") * b_p
+    b_t = F.col("t_y") - F.col("t_w") * b_w - F.col("t_p") * b_p
+    intercept = F.col("mean_y") - b_t * F.col("mean_t") - b_w * F.col("mean_w") - b_p * F.col("mean_p")
+    error = F.sqrt(F.greatest("yy", F.lit(0.0)) / (F.col("n_ticks") - 4) / F.col("pp"))
+    return found.select("zone_lat", "zone_lon", "n_ticks", *[F.when(unique, c).alias(name) for name, c in {
+        "intercept": intercept, "temperature": b_t, "precipitation": b_p, "windSpeed": b_w}.items()],
+        F.when(unique & (F.col("n_ticks") > 4), error).alias("precipitation_se"))
+
+
 def zone_flow_pagerank(flows: DataFrame, damping: float = 0.85, tol: float = 1e-10, check_every: int = 10,
                        edges_per_partition: int = 1_000_000) -> DataFrame:
     """PageRank of zones over the weighted transition graph `flows` (from `zone_transition_flows`).

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citypulse.operators import dashboard, incidents, journeys, models, quality, ticks, traffic, vehicles, zones
+from citypulse.operators import dashboard, incidents, journeys, models, quality, response, ticks, traffic, vehicles, zones
 from citypulse.feeds import feed_for_topic
 from citypulse.functions.geo import with_position, with_zone
 from citypulse.operators.messages import decode_by_topic
@@ -315,6 +315,36 @@ def decode_topic(spark: SparkSession, tables_dir: str, topic: str = "vehicle_dat
     return decode_by_topic(messages, topic)
 
 
+@utc_job
+def incident_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents that several vehicles reported, merged into one event each."""
+    return response.incident_events(_t(spark, tables_dir, "emergency"))
+
+
+@utc_job
+def incident_speed_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean traffic speed in each incident's zone in the half hours before and after it began."""
+    return response.incident_speed_impact(_t(spark, tables_dir, "emergency"), _t(spark, tables_dir, "vehicle"))
+
+
+@utc_job
+def nearest_emergency_vehicle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The emergency vehicle closest to each newly reported incident at that moment."""
+    return response.nearest_emergency_vehicle(*[_t(spark, tables_dir, n) for n in ["emergency", "vehicle", "gps"]])
+
+
+@utc_job
+def weather_speed_effect_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How temperature, precipitation and wind explain vehicle speed in each zone."""
+    return models.weather_speed_effect_by_zone(_t(spark, tables_dir, "vehicle"), _t(spark, tables_dir, "weather"))
+
+
+@utc_job
+def arrival_time_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minutes until arrival at every journey step, as they were and as other journeys predict them."""
+    return journeys.arrival_time_prediction(journeys.rebuild_steps(_t(spark, tables_dir, "journey_steps")))
+
+
 # Reference SQL (DuckDB) of the position queries.
 VEHICLE_POSITIONS_SQL = f"SELECT *, {lat_sql('location')} AS lat, {lon_sql('location')} AS lon FROM vehicle"
 

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
-from citypulse.operators import models, quality, vehicles
+from citypulse.operators import journeys, models, quality, vehicles
 from citypulse.plans import marts
 from citypulse.sources.tables import read_table
 
@@ -67,6 +67,48 @@ def test_regression_matches_numpy_least_squares(spark, sf_dir):
         assert got[term].n_rows == len(data)
 
 
+def test_zone_regressions_match_numpy_and_are_null_without_one_solution(spark, sf_dir):
+    from citypulse.functions.geo import positioned_rows, with_zone
+
+    vehicle, weather = (read_table(spark, sf_dir, t) for t in ("vehicle", "weather"))
+    zones = {}
+    for r in with_zone(positioned_rows(models.speed_weather_ticks(vehicle, weather, ["location"]))).collect():
+        zones.setdefault((r.zone_lat, r.zone_lon), []).append([1, r.temperature, r.precipitation, r.windSpeed, r.speed])
+    got = {(r.zone_lat, r.zone_lon): r for r in marts.weather_speed_effect_by_zone(spark, sf_dir).collect()}
+    assert got.keys() == zones.keys()
+    solved = 0
+    for zone, ticks in zones.items():
+        data, r = np.array(ticks, float), got[zone]
+        x, y = data[:, :4], data[:, 4]
+        assert r.n_ticks == len(data)
+        if np.linalg.matrix_rank(x) < 4:
+            assert r.intercept is r.temperature is r.precipitation is r.windSpeed is r.precipitation_se is None
+            continue
+        solved += 1
+        beta = np.linalg.lstsq(x, y, rcond=None)[0]
+        assert np.allclose([r.intercept, r.temperature, r.precipitation, r.windSpeed], beta, rtol=1e-6, atol=1e-8)
+        if len(data) == 4:
+            assert r.precipitation_se is None
+        else:
+            error = math.sqrt(((y - x @ beta) ** 2).sum() / (len(data) - 4) * np.linalg.inv(x.T @ x)[2, 2])
+            assert math.isclose(r.precipitation_se, error, rel_tol=1e-5, abs_tol=1e-8)
+    assert solved > 10 and solved < len(zones)
+
+
+def test_arrival_predictions_come_from_other_vehicles_and_are_close(spark, sf_dir):
+    rows = marts.arrival_time_prediction(spark, sf_dir).collect()
+    assert len(rows) == marts.trip_until_arrival(spark, sf_dir).count()
+    assert all(r.predicted_minutes >= 0 and math.isfinite(r.predicted_minutes) for r in rows)
+    known = np.array([[r.actual_minutes, r.predicted_minutes] for r in rows if r.actual_minutes is not None])
+    assert np.abs(known[:, 0] - known[:, 1]).mean() <= 0.5 * np.abs(known[:, 0] - known[:, 0].mean()).mean()
+    # With only one vehicle that arrives, nothing is known about it, and it alone decides the others.
+    steps = read_table(spark, sf_dir, "journey_steps")
+    arriving, stopped = sorted({r.vehicle_id for r in rows if r.actual_minutes is not None})[:2]
+    kept = (F.col("vehicle_id") == arriving) | ((F.col("vehicle_id") == stopped) & (F.col("step") < 20))
+    few = journeys.arrival_time_prediction(journeys.rebuild_steps(steps.where(kept)))
+    assert {(r.vehicle_id == arriving, r.predicted_minutes is None) for r in few.collect()} == {(True, True), (False, False)}
+
+
 def test_pagerank_matches_dense_power_iteration(spark, small_dir):
     flows = vehicles.zone_transition_flows(read_table(spark, small_dir, "vehicle")).collect()
     nodes = sorted({(r.from_zone_lat, r.from_zone_lon) for r in flows} | {(r.to_zone_lat, r.to_zone_lon) for r in flows})
