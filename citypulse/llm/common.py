@@ -11,8 +11,9 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citypulse.session import new_run_dir
+from citypulse.sinks.files import stored
 
+__all__ = ["id_remainder", "map_arrow", "ship_package", "slices", "stored", "table", "with_columns"]
 
 _SHIPPED: set[str] = set()
 
@@ -38,17 +39,6 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """`df` written once into the shared working folder and read back, which cuts its lineage.
-
-    A lost executor then costs a re-read instead of a recomputation, and several readers share
-    one computation.
-    """
-    path = new_run_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def id_remainder(id_column: str, modulus: int) -> Column:
     """crc32 of the id's decimal text modulo `modulus`: a stable split of rows into folds."""
     return F.crc32(F.coalesce(F.col(id_column).cast("string"), F.lit(""))) % modulus
@@ -68,8 +58,11 @@ def slices(batch, limit: int = SLICE_BYTES):
         yield batch
 
 
-def map_arrow(df: DataFrame, function: Callable, schema: str) -> DataFrame:
-    """`function(table)` over the rows, a slice at a time; it returns a dict of columns."""
+def map_arrow(df: DataFrame, function: Callable, schema: str, finish: Callable | None = None) -> DataFrame:
+    """`function(table)` over the rows, a slice at a time; it returns a dict of columns.
+
+    `finish()` is called when a task ends, to free what the function remembers: a worker lives on.
+    """
     import pyarrow as pa
 
     ship_package(df.sparkSession)
@@ -78,6 +71,8 @@ def map_arrow(df: DataFrame, function: Callable, schema: str) -> DataFrame:
         for batch in batches:
             for part in slices(batch):
                 yield from pa.table(function(pa.Table.from_batches([part]))).to_batches()
+        if finish:
+            finish()
 
     return df.mapInArrow(run, schema)
 

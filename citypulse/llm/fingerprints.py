@@ -19,7 +19,8 @@ from citypulse.llm.common import map_arrow, with_columns
 from citypulse.llm.hashing import mix, text_bytes, text_chunks
 
 SHINGLE_BYTES = 8
-#: Long texts keep one hash in 2**5; a text keeps a larger fraction while that is fewer than 64.
+#: Long texts keep one hash in 2**5; texts with few different shingles keep a larger fraction, so that
+#: about 64 hashes are left, or all of them.
 SMALLEST_FRACTION_BITS, WANTED_HASHES = 5, 64
 
 
@@ -41,11 +42,20 @@ def _sketches(column) -> list[str]:
                 kept = (mix(np.array([own], np.uint64)) >> np.uint64(32)).astype(np.uint32)
             else:
                 kept = hashes[a:max(a, b - SHINGLE_BYTES + 1)]
-            bits = min(SMALLEST_FRACTION_BITS, max(0, (len(kept) // WANTED_HASHES).bit_length() - 1))
-            out.append(_write(bits, np.unique(kept[kept < (1 << 32 - bits)])))
+            out.append(_write(*_thinned(kept)))
     return out
 
 
+def _thinned(hashes: np.ndarray) -> tuple[int, np.ndarray]:
+    """The distinct hashes below the smallest fraction that leaves enough of them, and its bits."""
+    bits = min(SMALLEST_FRACTION_BITS, max(0, (len(hashes) // WANTED_HASHES).bit_length() - 1))
+    while True:
+        kept = np.unique(hashes[hashes < (1 << 32 - bits)])
+        if not bits or 2 * len(kept) >= WANTED_HASHES:
+            return bits, kept
+        bits -= 1
+
+
 def _write(bits: int, hashes: np.ndarray) -> str:
     return f"{bits}:{base64.b64encode(hashes.astype('<u4').tobytes()).decode()}"
 
@@ -72,9 +82,12 @@ def similarity(first: str | None, second: str | None) -> float:
 
 
 def containment(first: str | None, second: str | None) -> float:
-    """Estimated share of the first text's shingles that the second has; 1 for an empty first."""
+    """Estimated share of the first text's shingles that the second has; 1 for an empty first.
+
+    If no hash of the first is below the second's fraction, nothing is known to be shared: 0.
+    """
     a, b = _alike(first, second)
-    return len(np.intersect1d(a, b, assume_unique=True)) / len(a) if len(a) else 1.0
+    return len(np.intersect1d(a, b, assume_unique=True)) / len(a) if len(a) else float(not len(_read(first or "0:")[1]))
 
 
 def merge(*sketches: str) -> str:

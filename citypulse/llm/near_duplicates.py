@@ -15,15 +15,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citypulse.llm.common import map_arrow, stored
-from citypulse.llm.components import connected_components
+from citypulse.operators.components import connected_components
 from citypulse.llm.hashing import BASE, mix, shingles, words
 
 #: With 4 trees of 2 branches a level, a pair of similarity 0.8 meets in at least one tree with
 #: probability 0.9999 (each tree: 0.94, as of a branching process with 1.6 shared children).
 TREES, BRANCHES, LEVELS = 4, 2, 3
 SIGNATURE = TREES * sum(BRANCHES ** k for k in range(1, LEVELS + 1))
-#: About how many members of a leaf one task holds; larger leaves are spread over such blocks.
-BLOCK = 2000
+#: About how many members of a leaf, or shingles of a cluster, one task holds; larger ones are spread
+#: over such blocks.
+BLOCK, BLOCK_SHINGLES = 2000, 2_000_000
 #: Share of equal signature values from which a pair becomes a candidate. At a similarity of 0.8
 #: the share of 56 values stays above this but for one pair in a million.
 CANDIDATE = 0.5
@@ -112,32 +113,59 @@ def _likest(row: np.ndarray, group: np.ndarray, same: np.ndarray) -> np.ndarray:
     return order[np.append(True, (row[1:] != row[:-1]) | (group[1:] != group[:-1]))[:len(row)]]
 
 
-def _look_alikes(first: bool):
-    """Pairs each probe with the likest member of every other component whose signature is close.
+def _signatures(rows: pa.RecordBatch):
+    signs = np.frombuffer(b"".join(rows["content"].to_pylist()), np.uint8).reshape(rows.num_rows, SIGNATURE)
+    return rows["id"].to_numpy(), rows["component"].to_numpy(), np.ascontiguousarray(signs.T)
 
-    With `first`, only with the likest one of all that have smaller ids.
-    """
-    def read(rows: pa.RecordBatch):
-        signs = np.frombuffer(b"".join(rows["content"].to_pylist()), np.uint8).reshape(rows.num_rows, SIGNATURE)
-        return rows["id"].to_numpy(), rows["component"].to_numpy(), np.ascontiguousarray(signs.T)
 
-    def compare(batches):
-        for node, (own_ids, own_groups, own_signs), members in _visits(batches, read):
-            ids, groups, signs = (np.concatenate(column, -1) for column in zip(*members))
-            step = max(1, (1 << 18) // len(ids))
-            for part in (slice(k, k + step) for k in range(0, len(own_ids), step)):
-                same = np.zeros((len(own_ids[part]), len(ids)), np.uint8)
-                for own, other in zip(own_signs, signs):
-                    same += own[part, None] == other
-                near = (same >= CANDIDATE * SIGNATURE) & (own_groups[part, None] != groups)
-                if first:
-                    near &= ids < own_ids[part, None]
-                row, other = np.nonzero(near)
-                same = same[row, other]
-                best = _likest(row, np.zeros(len(row)) if first else groups[other], same)
-                yield node, ids[other[best]], own_ids[part][row[best]], same[best]
+def _look_alikes(batches):
+    """(node, own rows, members, same): how many signature values each pair of a leaf shares, part by part."""
+    for node, own, members in _visits(batches, _signatures):
+        ids, groups, signs = (np.concatenate(column, -1) for column in zip(*members))
+        step = max(1, (1 << 18) // len(ids))
+        for part in (slice(k, k + step) for k in range(0, len(own[0]), step)):
+            same = np.zeros((len(own[0][part]), len(ids)), np.uint8)
+            for one, other in zip(own[2], signs):
+                same += one[part, None] == other
+            yield node, own[0][part], own[1][part], ids, groups, same
+
+
+def _likest_predecessors(batches):
+    """Pairs each class of a leaf with the likest one of those with smaller ids, if it looks alike."""
+    def compare():
+        for node, own_ids, _, ids, _, same in _look_alikes(batches):
+            row, other = np.nonzero((same >= CANDIDATE * SIGNATURE) & (ids < own_ids[:, None]))
+            same = same[row, other]
+            best = _likest(row, np.zeros(len(row)), same)
+            yield node, ids[other[best]], own_ids[row[best]], same[best]
+
+    return _pairs(compare())
 
-    return lambda batches: _pairs(compare(batches))
+
+def _spanning(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Fewer links that connect the same: each node with the smallest one that it reaches."""
+    nodes, at = np.unique(np.concatenate([a, b]), return_inverse=True)
+    one, two = at[:len(a)], at[len(a):]
+    least, before = np.arange(len(nodes)), None
+    while before is None or (least != before).any():
+        before = least.copy()
+        both = np.minimum(least[one], least[two])
+        np.minimum.at(least, one, both)
+        np.minimum.at(least, two, both)
+        least = least[least]
+    moved = np.flatnonzero(least != np.arange(len(nodes)))
+    return nodes[least[moved]], nodes[moved]
+
+
+def _similar_components(batches):
+    """Links components of a leaf that have look-alikes in each other, no more than connect them."""
+    def compare():
+        for node, _, own_groups, _, groups, same in _look_alikes(batches):
+            row, other = np.nonzero((same >= CANDIDATE * SIGNATURE) & (own_groups[:, None] != groups))
+            a, b = _spanning(own_groups[row], groups[other])
+            yield node, a, b, np.zeros(len(a))
+
+    return _pairs(compare())
 
 
 def _linked(k: int, percent: int):
@@ -169,19 +197,20 @@ def _linked(k: int, percent: int):
     return lambda batches: _pairs(compare(batches))
 
 
-def _compared(leaves: DataFrame, contents: DataFrame, groups: DataFrame | None, compare) -> DataFrame:
+def _compared(leaves: DataFrame, contents: DataFrame, groups: DataFrame | None, compare, block: int) -> DataFrame:
     """Pairs (a, b), a < b, that `compare` finds among classes of different components in a leaf.
 
     In each leaf the rows outside its largest component are compared with all rows, so a group that
-    is linked already costs nothing. The members of a large leaf are spread over blocks, and each
-    such row visits all of them; before there are components, it visits its own block.
+    is linked already costs nothing. The members of a large leaf are spread over blocks, of a total
+    `weight` of about `block`, and each such row visits all of them; before there are components,
+    it visits its own block.
     """
     rows = leaves.withColumn("component", F.col("id")) if groups is None else leaves.join(
         groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    sizes = (rows.groupBy("node", "component").agg(F.count("*").alias("n")).groupBy("node")
-             .agg(F.sum("n").alias("size"), F.count("*").alias("components"),
+    sizes = (rows.groupBy("node", "component").agg(F.count("*").alias("n"), F.sum("weight").alias("weight")).groupBy("node")
+             .agg(F.sum("weight").alias("size"), F.count("*").alias("components"),
                   F.max_by("component", F.struct("n", -F.col("component"))).alias("largest"))
-             .where("components > 1").select("node", "largest", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks")))
+             .where("components > 1").select("node", "largest", F.ceil(F.col("size") / block).cast("int").alias("blocks")))
     own = F.pmod(F.xxhash64("id", "node"), F.col("blocks")).cast("int")
     visited = F.array(own) if groups is None else F.sequence(F.lit(0), F.col("blocks") - 1)
     visits = F.concat(F.array(F.struct(own.alias("block"), F.lit(0).alias("probe"))), F.when(
@@ -197,13 +226,15 @@ def _compared(leaves: DataFrame, contents: DataFrame, groups: DataFrame | None,
 def _components(classes: DataFrame, docs: DataFrame, k: int, percent: int) -> DataFrame:
     """(node, component) of the classes that are linked with others.
 
-    First each class is checked against its likest predecessor, which joins most of every group,
-    then against the likest member of every other component near it. Leaves where such a pair was
-    refused are compared once more, on the full sets of all their members. So in the end every
-    pair of look-alikes that share a leaf is in one component or was refused on the full sets.
+    First each class is checked against its likest predecessor, which joins most of every group.
+    Components that still have look-alikes in each other then form clusters. A class is in one
+    cluster at most, where its full set is compared with those of all other components. So in the
+    end every pair of look-alikes that share a leaf is in one component or was refused on full sets.
     """
     signs = classes.select("id", "signature")
-    leaves = stored(map_arrow(signs, _leaves, "node long, id long"), "similar-leaves")
+    leaves = map_arrow(signs, _leaves, "node long, id long")
+    shared = leaves.groupBy("node").count().where("count > 1").select("node")
+    leaves = stored(leaves.join(shared, "node").withColumn("weight", F.lit(1)), "similar-leaves")
     short = stored(map_arrow(signs, lambda t: {"id": t["id"], "content": pa.array(
         [np.frombuffer(s, np.uint32).astype(np.uint8).tobytes() for s in t["signature"].to_pylist()], pa.binary())},
         "id long, content binary"), "short-signatures")
@@ -211,24 +242,24 @@ def _components(classes: DataFrame, docs: DataFrame, k: int, percent: int) -> Da
     def texts_of(ids: DataFrame) -> DataFrame:
         return stored(docs.join(ids.distinct(), "id").dropDuplicates(["id"]), "compared-texts")
 
-    def check(pairs: DataFrame) -> DataFrame:
-        pairs = stored(pairs, "similar-pairs")
-        texts = texts_of(pairs.select(F.col("a").alias("id")).union(pairs.select("b")))
-        return stored(_confirm(pairs, texts, k, percent), "checked-pairs")
-
-    found = _compared(leaves, short, None, _look_alikes(first=True))
-    checked = check(found.groupBy("b").agg(F.max_by("a", F.struct("same", -F.col("a"))).alias("a")).select("a", "b"))
-    groups = connected_components(checked.where("linked").select("a", "b"))
-
-    found = stored(_compared(leaves, short, groups, _look_alikes(first=False)), "similar-candidates")
-    checked = check(found.select("a", "b").distinct())
-    groups = connected_components(checked.where("linked").select("a", "b").union(groups))
-
-    unsettled = found.join(checked.where("not linked"), ["a", "b"]).select("node").distinct()
-    leaves = stored(leaves.join(unsettled, "node", "left_semi"), "unsettled-leaves")
-    texts = texts_of(leaves.select("id")).withColumnRenamed("text", "content")
-    links = stored(_compared(leaves, texts, groups, _linked(k, percent)).select("a", "b").distinct(), "late-links")
-    return groups if links.isEmpty() else connected_components(links.union(groups))
+    found = _compared(leaves, short, None, _likest_predecessors, BLOCK)
+    pairs = stored(found.groupBy("b").agg(F.max_by("a", F.struct("same", -F.col("a"))).alias("a")).select("a", "b"),
+                   "similar-pairs")
+    texts = texts_of(pairs.select(F.col("a").alias("id")).union(pairs.select("b")))
+    links = stored(_confirm(pairs, texts, k, percent).where("linked").select("a", "b"), "first-links")
+    groups = connected_components(links)
+
+    similar = stored(_compared(leaves, short, groups, _similar_components, BLOCK).select("a", "b").distinct(), "similar-components")
+    clusters = connected_components(similar).toDF("component", "cluster")
+    members = (classes.select("id", F.col("n_shingles").alias("weight"))
+               .join(groups.withColumnRenamed("node", "id"), "id", "left")
+               .withColumn("component", F.coalesce("component", "id")).join(clusters, "component")
+               .select(F.col("cluster").alias("node"), "id", "weight"))
+    members = stored(members, "similar-clusters")
+    texts = texts_of(members.select("id")).withColumnRenamed("text", "content")
+    late = stored(_compared(members, texts, groups, _linked(k, percent), BLOCK_SHINGLES).select("a", "b").distinct(),
+                  "late-links")
+    return groups if late.isEmpty() else connected_components(late.union(groups))
 
 
 def _confirm(pairs: DataFrame, texts: DataFrame, k: int, percent: int) -> DataFrame:

@@ -91,6 +91,7 @@ def test_near_duplicates_equal_brute_force(spark, rows, size):
 def test_groups_of_varied_copies_equal_brute_force(spark, monkeypatch, block):
     """Copies whose likeness is close to the limit: many likest partners are not linked."""
     monkeypatch.setattr(near, "BLOCK", block)
+    monkeypatch.setattr(near, "BLOCK_SHINGLES", block * 120)
     draw = random.Random(3)
     texts = []
     for group in range(2):
@@ -113,6 +114,14 @@ def test_groups_of_varied_copies_equal_brute_force(spark, monkeypatch, block):
     assert [got[i] for i in range(len(texts))] == component
 
 
+def test_texts_of_few_different_shingles_keep_their_likeness():
+    texts = ["a" * 5000, "b" * 5000, "a" * 9000, "", None, "ab" * 3000, "a" * 5000 + "".join(WORDS)]
+    a, b, longer, empty, null, other, mixed = _sketches(pa.array(texts, pa.string()))
+    assert similarity(a, b) == similarity(a, empty) == similarity(b, other) == 0
+    assert similarity(a, longer) == similarity(empty, null) == 1
+    assert containment(a, longer) == containment(empty, a) == 1 and containment(mixed, a) < 0.1
+
+
 def test_contamination_equals_brute_force(spark):
     draw = random.Random(2)
     item = [" ".join(draw.choices(WORDS, k=n)) for n in (30, 13, 5, 20)]
