@@ -216,13 +216,27 @@ def _compared(leaves: DataFrame, contents: DataFrame, groups: DataFrame | None,
     visits = F.concat(F.array(F.struct(own.alias("block"), F.lit(0).alias("probe"))), F.when(
         F.col("component") != F.col("largest"), F.transform(visited, lambda block: F.struct(
             block.alias("block"), F.lit(1).alias("probe")))).otherwise(F.array()))
-    return (rows.join(sizes, "node").join(contents, "id")
-            .select("node", "id", "component", "content", F.explode(visits).alias("visit"))
-            .select("node", "visit.block", "visit.probe", "id", "component", "content")
-            .repartition("node", "block").sortWithinPartitions("node", "block", "probe", "id")
+    return _in_blocks(rows.join(sizes, "node").join(contents, "id")
+                      .select("node", "id", "component", "content", F.explode(visits).alias("visit"))
+                      .select("node", "visit.block", "visit.probe", "id", "component", "content"), compare)
+
+
+def _in_blocks(rows: DataFrame, compare) -> DataFrame:
+    return (rows.repartition("node", "block").sortWithinPartitions("node", "block", "probe", "id")
             .mapInArrow(compare, "node long, a long, b long, same long"))
 
 
+def _confirmed(pairs: DataFrame, contents: DataFrame, compare) -> DataFrame:
+    """The pairs (a, b) that `compare` finds linked. Each text travels once, to the block of its `a`;
+    an `a` of very many pairs has several blocks."""
+    heads = pairs.groupBy("a").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    block = F.pmod(F.xxhash64("b"), F.col("blocks")).cast("int")
+    rows = pairs.join(heads, "a").select(F.col("a").alias("node"), block.alias("block"), F.lit(1).alias("probe"),
+                                         F.col("b").alias("id"))
+    rows = rows.union(heads.select("a", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)), F.lit(0), "a"))
+    return _in_blocks(rows.withColumn("component", F.col("id")).join(contents, "id"), compare)
+
+
 def _components(classes: DataFrame, docs: DataFrame, k: int, percent: int) -> DataFrame:
     """(node, component) of the classes that are linked with others.
 
@@ -232,21 +246,18 @@ def _components(classes: DataFrame, docs: DataFrame, k: int, percent: int) -> Da
     end every pair of look-alikes that share a leaf is in one component or was refused on full sets.
     """
     signs = classes.select("id", "signature")
-    leaves = map_arrow(signs, _leaves, "node long, id long")
+    leaves = map_arrow(signs, _leaves, "node long, id long").repartition("node")  # one shuffle serves both uses
     shared = leaves.groupBy("node").count().where("count > 1").select("node")
     leaves = stored(leaves.join(shared, "node").withColumn("weight", F.lit(1)), "similar-leaves")
     short = stored(map_arrow(signs, lambda t: {"id": t["id"], "content": pa.array(
         [np.frombuffer(s, np.uint32).astype(np.uint8).tobytes() for s in t["signature"].to_pylist()], pa.binary())},
         "id long, content binary"), "short-signatures")
 
-    def texts_of(ids: DataFrame) -> DataFrame:
-        return stored(docs.join(ids.distinct(), "id").dropDuplicates(["id"]), "compared-texts")
-
+    texts, linked = docs.withColumnRenamed("text", "content"), _linked(k, percent)
     found = _compared(leaves, short, None, _likest_predecessors, BLOCK)
     pairs = stored(found.groupBy("b").agg(F.max_by("a", F.struct("same", -F.col("a"))).alias("a")).select("a", "b"),
                    "similar-pairs")
-    texts = texts_of(pairs.select(F.col("a").alias("id")).union(pairs.select("b")))
-    links = stored(_confirm(pairs, texts, k, percent).where("linked").select("a", "b"), "first-links")
+    links = stored(_confirmed(pairs, texts, linked).select("a", "b"), "first-links")
     groups = connected_components(links)
 
     similar = stored(_compared(leaves, short, groups, _similar_components, BLOCK).select("a", "b").distinct(), "similar-components")
@@ -256,28 +267,10 @@ def _components(classes: DataFrame, docs: DataFrame, k: int, percent: int) -> Da
                .withColumn("component", F.coalesce("component", "id")).join(clusters, "component")
                .select(F.col("cluster").alias("node"), "id", "weight"))
     members = stored(members, "similar-clusters")
-    texts = texts_of(members.select("id")).withColumnRenamed("text", "content")
-    late = stored(_compared(members, texts, groups, _linked(k, percent), BLOCK_SHINGLES).select("a", "b").distinct(),
-                  "late-links")
+    late = stored(_compared(members, texts, groups, linked, BLOCK_SHINGLES).select("a", "b").distinct(), "late-links")
     return groups if late.isEmpty() else connected_components(late.union(groups))
 
 
-def _confirm(pairs: DataFrame, texts: DataFrame, k: int, percent: int) -> DataFrame:
-    """`pairs` with `linked`: whether the full shingle sets are at least `percent` % alike."""
-    def run(t: pa.Table) -> dict:
-        linked = []
-        sides = [[(v[a:b]) for found in words(t[side]) for v, at in [shingles(found, k)]
-                  for a, b in zip(at[:-1], at[1:])] for side in ("text_a", "text_b")]
-        for x, y in zip(*sides):
-            both = len(np.intersect1d(x, y, assume_unique=True))
-            linked.append(both > 0 and 100 * both >= percent * (len(x) + len(y) - both))
-        return {"a": t["a"], "b": t["b"], "linked": linked}
-
-    joined = (pairs.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a")
-              .select("a", "b", "text_a", "text_b"))
-    return map_arrow(joined, run, "a long, b long, linked boolean")
-
-
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """One row per row of `docs`: id, n_shingles, component_id and kept.
