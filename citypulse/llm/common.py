@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 import tempfile
 import zipfile
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from citypulse.sinks.files import stored
 
-__all__ = ["id_remainder", "map_arrow", "ship_package", "slices", "stored", "table", "with_columns"]
+__all__ = ["id_remainder", "map_arrow", "release_memory", "ship_package", "slices", "stored", "table", "with_columns"]
 
 _SHIPPED: set[str] = set()
 
@@ -58,6 +59,17 @@ def slices(batch, limit: int = SLICE_BYTES):
         yield batch
 
 
+def release_memory() -> None:
+    """Gives freed memory back to the system. Python workers stay between tasks, several for each
+    core, and would otherwise keep the largest amount that any of them ever used."""
+    import pyarrow as pa
+
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+    if trim:
+        trim(0)
+
+
 def map_arrow(df: DataFrame, function: Callable, schema: str, finish: Callable | None = None) -> DataFrame:
     """`function(table)` over the rows, a slice at a time; it returns a dict of columns.
 
@@ -73,6 +85,7 @@ def map_arrow(df: DataFrame, function: Callable, schema: str, finish: Callable |
                 yield from pa.table(function(pa.Table.from_batches([part]))).to_batches()
         if finish:
             finish()
+        release_memory()
 
     return df.mapInArrow(run, schema)
 
