@@ -37,6 +37,22 @@ def avg_speed_by_zone(vehicle: DataFrame, cell_deg: float = 0.1) -> DataFrame:
                  F.avg("speed").alias("avg_speed")))
 
 
+def vehicle_speeds_by_zone(vehicle: DataFrame, cell_deg: float = 0.1) -> DataFrame:
+    """Readings and speed sums per zone and vehicle. Those of several batches of readings can be
+    put together: `avg_speed_from_vehicles` derives the speed-by-zone mart from all of them."""
+    return (positioned(vehicle, ["vehicle_id", "speed"], cell_deg)
+            .groupBy("zone_lat", "zone_lon", "vehicle_id")
+            .agg(F.count(F.lit(1)).alias("n_readings"), F.sum("speed").alias("sum_speed"),
+                 F.count("speed").alias("n_speeds")))
+
+
+def avg_speed_from_vehicles(parts: DataFrame) -> DataFrame:
+    """The same mart as `avg_speed_by_zone`, from the rows of `vehicle_speeds_by_zone`."""
+    return parts.groupBy("zone_lat", "zone_lon").agg(
+        F.sum("n_readings").alias("n_readings"), F.countDistinct("vehicle_id").alias("n_vehicles"),
+        F.try_divide(F.sum("sum_speed"), F.sum("n_speeds")).alias("avg_speed"))
+
+
 def speed_percentiles_by_zone(vehicle: DataFrame, cell_deg: float = 0.1,
                               accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile of speed per zone (rank error <= n / accuracy),

@@ -199,11 +199,17 @@ def vehicle_positions_silver(spark: SparkSession, tables_dir: str, database: str
     return spark.table(f"`{database}`.`vehicle_positions`")
 
 
+# Sums that are stored beside the marts; two marts are derived from them, now and on every refresh.
+MART_SUMS = {
+    "speeds": lambda t: zones.vehicle_speeds_by_zone(t["vehicle"]),
+    "conditions": lambda t: ticks.hourly_conditions(t["vehicle"], t["weather"], t["emergency"]),
+}
+
 MART_BUILDERS = {
-    "avg_speed_by_zone": lambda t: zones.avg_speed_by_zone(t["vehicle"]),
+    "avg_speed_by_zone": lambda t: zones.avg_speed_from_vehicles(t["speeds"]),
     "trip_paths": lambda t: vehicles.trip_paths(t["vehicle"]),
     "incident_trend": lambda t: incidents.incident_trend(t["emergency"]),
-    "weather_traffic_summary": lambda t: ticks.weather_traffic_summary(t["vehicle"], t["weather"], t["emergency"]),
+    "weather_traffic_summary": lambda t: ticks.conditions_from_hours(t["conditions"]),
     "traffic_density_hourly": lambda t: traffic.traffic_density_hourly(t["traffic"]),
 }
 
@@ -216,6 +222,9 @@ def build_gold_marts(spark: SparkSession, tables_dir: str, database: str = DEFAU
     root = root or new_run_dir(spark, "gold")
     tables = {n: read_table(spark, tables_dir, n) for n in ["vehicle", "traffic", "weather", "emergency"]}
     create_database(spark, database)
+    for name, build in MART_SUMS.items():
+        build(tables).write.mode("overwrite").parquet(f"{root}/{name}")
+        tables[name] = spark.read.parquet(f"{root}/{name}")
     parts = []
     for mart, build in MART_BUILDERS.items():
         df = build(tables)

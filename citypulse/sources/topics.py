@@ -33,12 +33,13 @@ class TopicSource:
         return cls(fmt="kafka", options={"kafka.bootstrap.servers": bootstrap_servers, **options})
 
 
-def read_topic_stream(spark: SparkSession, source: TopicSource, topic: str,
+def read_topic_stream(spark: SparkSession, source: TopicSource, topic: str | list[str],
                       max_per_trigger: int | None = None) -> DataFrame:
-    """Streams the messages of one topic from its earliest message."""
+    """Streams the messages of one topic, or of several, from the earliest message."""
+    topics = [topic] if isinstance(topic, str) else topic
     if source.fmt == "kafka":
         reader = (spark.readStream.format("kafka").options(**source.options)
-                  .option("subscribe", topic).option("startingOffsets", "earliest"))
+                  .option("subscribe", ",".join(topics)).option("startingOffsets", "earliest"))
         if max_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger))
         return reader.load()
@@ -50,7 +51,7 @@ def read_topic_stream(spark: SparkSession, source: TopicSource, topic: str,
     folder, pattern = stream_location(spark, source.path)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
-    return reader.load(folder).where(F.col("topic") == F.lit(topic))
+    return reader.load(folder).where(F.col("topic").isin(*topics))
 
 
 def read_topic(spark: SparkSession, source: TopicSource, topics: list[str] | None = None) -> DataFrame:
