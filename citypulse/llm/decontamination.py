@@ -12,10 +12,10 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citypulse.llm.common import map_arrow, ship_package, slices, stored
+from citypulse.llm.common import map_arrow, release_memory, ship_package, slices, stored
 from citypulse.llm.hashing import ALPHANUMERIC, words
 
 #: Text bytes of the items that one automaton holds; more items take more passes over the documents.
@@ -158,6 +158,7 @@ def _scan(shared, window: int):
             yield pa.RecordBatch.from_arrays(
                 [batch["id"], pa.array(out["n_words"], pa.int64()), pa.array(out["spans"], _SPANS_ARROW),
                  pa.array(out["items"], pa.list_(pa.string()))], ["id", "n_words", "spans", "items"])
+        release_memory()
 
     return run
 
@@ -189,20 +190,21 @@ def find_contamination(docs: DataFrame, items: DataFrame, id_column: str = "doc_
     word of a document is hit if it lies inside an occurrence of any window; `spans` holds the
     merged runs of hit words with their byte ranges, `items` the ids (as text) of the items whose
     windows occur. A document is contaminated if at least `percent` % of its words are hit. Null
-    texts, on either side, have no words. Rows that repeat an id each get their own result, but
-    for items of over ITEM_BLOCK_BYTES in all, where they share one.
-    Columns of `docs` beside id and text are ignored.
+    texts, on either side, have no words. Rows that repeat an id, or have none, each get their own
+    result. Columns of `docs` beside id and text are ignored.
     """
     spark = docs.sparkSession
     ship_package(spark)
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    id_type = texts.schema["id"].dataType.simpleString()
     listed = items.select(F.coalesce(F.col(item_column).cast("string"), F.lit("")).alias("id"),
                           F.coalesce("text", F.lit("")).alias("text"))
-    passes = [texts.mapInArrow(_scan(spark.sparkContext.broadcast(block), window),
-                               f"id {id_type}, n_words long, spans {_SPANS}, items array<string>")
-              for block in _item_blocks(listed)]
-    found = passes[0] if len(passes) == 1 else _merge_passes(passes)
+    blocks = [spark.sparkContext.broadcast(block) for block in _item_blocks(listed)]
+    if len(blocks) > 1:  # several results for each row: its number tells which belong together
+        texts = stored(texts.select(F.struct(F.monotonically_increasing_id().alias("row"), "id").alias("id"), "text"), "texts")
+    id_type = texts.schema["id"].dataType.simpleString()
+    passes = [texts.mapInArrow(_scan(block, window), f"id {id_type}, n_words long, spans {_SPANS}, items array<string>")
+              for block in blocks]
+    found = passes[0] if len(passes) == 1 else _merge_passes(passes).withColumn("id", F.col("id.id"))
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end_word"] - s["first_word"])
     return (found.withColumn("n_hit", n_hit)
             .withColumn("contaminated", (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= percent * F.col("n_words")))
@@ -225,7 +227,7 @@ def _merge_spans(rows: pa.Table) -> dict:
 
 
 def _merge_passes(passes: list[DataFrame]) -> DataFrame:
-    """One row per document id from the results of several item blocks, overlapping spans joined."""
+    """One row per document from the results of several item blocks, overlapping spans joined."""
     every = passes[0]
     for found in passes[1:]:
         every = every.union(found.where(F.size("spans") > 0))
@@ -235,21 +237,44 @@ def _merge_passes(passes: list[DataFrame]) -> DataFrame:
     return map_arrow(every, _merge_spans, every.schema)
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
-    """`docs` without its contaminated documents; all other rows and columns stay as they are."""
+def _with_row_hash(docs: DataFrame) -> tuple[DataFrame, str]:
+    """`docs` with a hash of each row's values, under a name that no column has."""
     row = "row_hash"
     while row in docs.columns:
         row += "_"
-    keyed = docs.withColumn(row, F.xxhash64(*docs.columns))
+    return docs.withColumn(row, F.xxhash64(*docs.columns)), row
+
+
+def drop_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
+    """`docs` without its contaminated documents; all other rows and columns stay as they are."""
+    keyed, row = _with_row_hash(docs)
     found = find_contamination(keyed, items, row, **options)
     bad = stored(found.where("contaminated").select(row).distinct(), "contaminated-rows")
     return keyed.join(bad, row, "left_anti").drop(row)
 
 
-def cut_spans(text: str, spans: list) -> str:
-    """`text` without the spans that `find_contamination` found in it."""
-    raw, out, at = text.encode(), [], 0
-    for span in spans:
-        out.append(raw[at:span["first_byte"]])
-        at = span["end_byte"]
-    return b"".join([*out, raw[at:]]).decode()
+def remove_passages(docs: DataFrame, items: DataFrame, text_column: str = "text", longest: int = 0,
+                    coverage: int = 100, **options) -> DataFrame:
+    """`docs` without the benchmark passages in their texts; all rows and other columns stay.
+
+    A passage is a merged run of words in item windows, as `find_contamination` finds them. It goes
+    if it has more than `longest` words, or if such passages make up over `coverage` % of the
+    document's words; the text around it stays as it is. Null and empty texts stay too.
+    """
+    keyed, row = _with_row_hash(docs)
+    found = find_contamination(keyed, items, row, text_column, **options)
+    too_much = 100 * F.col("n_hit") > coverage * F.col("n_words")
+    cut = F.filter("spans", lambda s: too_much | (s["end_word"] - s["first_word"] > longest))
+    spans = row + "_spans"
+    cuts = stored(found.select(row, cut.alias(spans)).where(F.size(spans) > 0).dropDuplicates([row]), "passages")
+    raw = F.encode(F.col(text_column), "UTF-8")
+
+    def piece(start: Column, end: Column) -> Column:
+        return F.substring(raw, start.cast("int") + 1, (end - start).cast("int"))
+
+    # What lies before each passage, from the end of the one before it, then what follows the last.
+    ends = F.concat(F.array(F.lit(0).cast("long")), F.transform(spans, lambda s: s["end_byte"]))
+    starts = F.concat(F.transform(spans, lambda s: s["first_byte"]), F.array(F.octet_length(raw).cast("long")))
+    kept = F.aggregate(F.zip_with(ends, starts, piece), F.lit(b""), lambda text, part: F.concat(text, part))
+    text = F.when(F.col(spans).isNull(), F.col(text_column)).otherwise(F.decode(kept, "UTF-8"))
+    return keyed.join(cuts, row, "left").withColumn(text_column, text).select(*docs.columns)

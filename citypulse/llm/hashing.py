@@ -7,12 +7,14 @@ no Python object is made for a word. Words are equal when their 64-bit hashes ar
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 2 << 20
+#: Text that is split into words at once. Each byte takes about 30 bytes of working memory.
+CHUNK_BYTES = 1 << 19
 BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
 
@@ -37,18 +39,25 @@ def mix(x: np.ndarray) -> np.ndarray:
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 _BYTE_VALUE = mix(LOWER.astype(np.uint64) + np.uint64(0x5851F42D4C957F2D))
-_POWERS: dict[str, np.ndarray] = {}
+
+
+def _first_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    rows = []
+    for base in (BASE, BASE_INVERSE):
+        row = np.full(n, base, np.uint64)
+        row[:1] = 1
+        rows.append(np.cumprod(row))
+    return rows[0], rows[1]
+
+
+_chunk_powers = lru_cache(maxsize=1)(_first_powers)
 
 
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first `n` powers of the base and of its inverse, modulo 2**64."""
-    if len(_POWERS.get("up", ())) < n:
-        size = max(n, CHUNK_BYTES)
-        for name, base in (("up", BASE), ("down", BASE_INVERSE)):
-            row = np.full(size, base, np.uint64)
-            row[0] = 1
-            _POWERS[name] = np.cumprod(row)
-    return _POWERS["up"][:n], _POWERS["down"][:n]
+    """The first `n` powers of the base and of its inverse, modulo 2**64. Only those of one chunk
+    are remembered, not those that a very long text takes."""
+    up, down = _chunk_powers(CHUNK_BYTES) if n <= CHUNK_BYTES else _first_powers(n)
+    return up[:n], down[:n]
 
 
 class Words(NamedTuple):

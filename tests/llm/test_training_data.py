@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from citypulse.llm import byte_bpe, hashing, language_id, toxicity
 from citypulse.llm import near_duplicates as near
 from citypulse.llm.chat_format import format_conversations
-from citypulse.llm.decontamination import cut_spans, drop_contaminated, find_contamination
+from citypulse.llm import decontamination
+from citypulse.llm.decontamination import drop_contaminated, find_contamination, remove_passages
 from citypulse.llm.fingerprints import _sketches, containment, merge, similarity
 from citypulse.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from citypulse.llm.page_archive import archived_pages, page_records
@@ -133,6 +134,7 @@ def test_contamination_equals_brute_force(spark):
     docs = spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], SCHEMA)
     items = spark.createDataFrame([(k, t) for k, t in enumerate([*item, None, "!"])], "item_id long, text string")
     found = {r.doc_id: r for r in find_contamination(docs, items).collect()}
+    clean = {r.doc_id: r.text for r in remove_passages(docs, items).collect()}
     for i, text in enumerate(texts):
         words, hit, names = re.findall(word, lower(text)), set(), set()
         for name, window in windows:
@@ -143,12 +145,36 @@ def test_contamination_equals_brute_force(spark):
         r = found[i]
         assert (r.n_words, r.n_hit, list(r["items"])) == (len(words), len(hit), sorted(names))
         assert r.contaminated == (len(hit) > 0 and 20 * len(hit) >= len(words))
-        assert len(re.findall(word, lower(cut_spans(text or "", r.spans)))) == len(words) - len(hit)
+        assert re.findall(word, lower(clean[i])) == [w for at, w in enumerate(words) if at not in hit]
+        assert clean[i] == text or hit
     kept = drop_contaminated(docs, items)
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {i for i, r in found.items() if not r.contaminated}
     assert find_contamination(docs, items.limit(0)).where("n_hit > 0").isEmpty()
 
 
+def test_benchmark_in_several_blocks_gives_each_row_its_own_result(spark, monkeypatch):
+    items = spark.createDataFrame([("p", "one two three"), ("q", "three four"), ("r", "five")], "item_id string, text string")
+    texts = ["é One two, three four!", "five", "é One two, three four!", "six", None]
+    docs = spark.createDataFrame([(None if i < 3 else 7, t, "s") for i, t in enumerate(texts)], SCHEMA)
+    at_once = find_contamination(docs, items).orderBy("doc_id", "n_words", "n_hit").collect()
+    monkeypatch.setattr(decontamination, "ITEM_BLOCK_BYTES", 5)
+    assert find_contamination(docs, items).orderBy("doc_id", "n_words", "n_hit").collect() == at_once
+    assert sorted((r.n_words, r.n_hit, *r["items"]) for r in at_once) == [
+        (0, 0), (1, 0), (1, 1, "r"), (5, 4, "p", "q"), (5, 4, "p", "q")]
+
+
+def test_removed_passages_are_over_a_length_or_coverage(spark):
+    items = spark.createDataFrame([("p", "one two three"), ("q", "five")], "item_id string, text string")
+    docs = spark.createDataFrame([(1, "é one two three, then five.", "s"), (2, "five six", "s"), (3, None, "s")], SCHEMA)
+
+    def texts(**limits):
+        return [r.text for r in remove_passages(docs, items, **limits).orderBy("doc_id").collect()]
+
+    assert texts(longest=2) == ["é , then five.", "five six", None]
+    assert texts(longest=5, coverage=50) == ["é , then .", "five six", None]
+    assert texts(longest=5) == ["é one two three, then five.", "five six", None]
+
+
 def test_token_ids_equal_those_of_a_reference_tokenizer(spark, rows):
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     other = tiktoken.Encoding("other", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=byte_bpe._parse(ranks), special_tokens={})
