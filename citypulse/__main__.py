@@ -16,10 +16,10 @@ import sys
 
 
 def jobs() -> dict:
-    from citypulse.plans import marts, pipelines, streams
+    from citypulse.plans import marts, pipelines, refresh, streams
 
     found = {}
-    for module in (marts, pipelines, streams):
+    for module in (marts, pipelines, refresh, streams):
         for name in dir(module):
             fn = getattr(module, name)
             if not name.startswith("_") and callable(fn) and getattr(fn, "is_job", False):
