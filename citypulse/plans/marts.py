@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citypulse.operators import dashboard, incidents, journeys, models, quality, response, ticks, traffic, vehicles, zones
+from citypulse.operators import dashboard, incidents, journeys, mobility, models, quality, response, ticks, traffic
+from citypulse.operators import vehicles, zones
 from citypulse.feeds import feed_for_topic
 from citypulse.functions.geo import with_position, with_zone
 from citypulse.operators.messages import decode_by_topic
@@ -345,6 +346,36 @@ def arrival_time_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
     return journeys.arrival_time_prediction(journeys.rebuild_steps(_t(spark, tables_dir, "journey_steps")))
 
 
+@utc_job
+def congestion_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When and where traffic moved at less than half its free-flow speed."""
+    return mobility.congestion_episodes(_t(spark, tables_dir, "vehicle"))
+
+
+@utc_job
+def zone_travel_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fastest way between any two zones, put together from past trips."""
+    return mobility.zone_travel_times(_t(spark, tables_dir, "vehicle"))
+
+
+@utc_job
+def open_data_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips between zones for publication: no figure rests on fewer than five vehicles."""
+    return mobility.open_data_trips(_t(spark, tables_dir, "vehicle"))
+
+
+@utc_job
+def incident_rate_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents per 1000 kilometres driven in each zone."""
+    return mobility.incident_rate_by_zone(_t(spark, tables_dir, "vehicle"), _t(spark, tables_dir, "emergency"))
+
+
+@utc_job
+def traffic_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicles per zone and quarter-hour, and how many were expected 15 to 30 minutes ahead."""
+    return mobility.traffic_forecast(_t(spark, tables_dir, "vehicle"))
+
+
 # Reference SQL (DuckDB) of the position queries.
 VEHICLE_POSITIONS_SQL = f"SELECT *, {lat_sql('location')} AS lat, {lon_sql('location')} AS lon FROM vehicle"
 

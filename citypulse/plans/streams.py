@@ -67,6 +67,14 @@ def incident_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.current(spark)
 
 
+@utc_job
+def overdue_incident_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """An alert for every incident that is still unresolved five minutes after it was first reported."""
+    root = new_run_dir(spark, "overdue-incidents")
+    jobs.run_bounded(jobs.overdue_incident_alerts(_stream(spark, tables_dir, "emergency"), f"{root}/out", f"{root}/checkpoint"))
+    return spark.read.parquet(f"{root}/out")
+
+
 @utc_job
 def avg_speed_by_zone_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Average speed per zone kept up to date on the vehicle stream, exact distinct vehicles."""

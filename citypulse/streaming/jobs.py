@@ -124,6 +124,61 @@ def incident_counts_stream(emergency: DataFrame, table: ChangelogTable, checkpoi
     return table.maintain(counts, checkpoint, trigger)
 
 
+def overdue_incident_alerts(emergency: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None,
+                            limit_minutes: int = 5) -> StreamingQuery:
+    """Appends one alert per incident that has no Resolved report from its first Active report until
+    `limit_minutes` later, once the watermark passes that time.
+
+    State holds one small row per incident. It stays after the decision, without report times, so
+    that later reports of the incident never raise a second alert.
+    """
+    limit = limit_minutes * 60_000_000
+    # One expression that needs the event time, so that it stays above the watermark, which follows
+    # all reports and not only those of real incidents.
+    wanted = F.coalesce(is_real_incident(F.col("type")) & F.col("incidentId").isNotNull() & F.col("timestamp").isNotNull()
+                        & F.col("status").isin("Active", "Resolved"), F.lit(False))
+    reports = (emergency.withWatermark("timestamp", WATERMARK_DELAY).where(wanted)
+               .select("incidentId", "timestamp", F.unix_micros("timestamp").alias("at"), "status", "id", "type",
+                       "vehicle_id", "location"))
+
+    def follow(key, batches, state):
+        import pandas as pd
+
+        decided, opened, resolved = state.get if state.exists else (False, None, [])
+        resolved = set(resolved)
+        if not decided:
+            for batch in batches:
+                resolved.update(int(at) for at in batch["at"][batch["status"] == "Resolved"])
+                for row in batch[batch["status"] == "Active"].sort_values(["at", "id"], na_position="last").head(1).astype(
+                        object).itertuples(index=False):
+                    texts = [None if pd.isna(v) else v for v in (row.id, row.type, row.vehicle_id, row.location)]
+                    first = (int(row.at), texts[0] is None, *texts)
+                    if opened is None or (first[:2], first[2] or "") < (tuple(opened[:2]), opened[2] or ""):
+                        opened = first
+            # In milliseconds, rounded up: when the watermark has passed all that counts.
+            due = -(-(opened[0] + limit if opened else max(resolved, default=0)) // 1000)
+            now = state.getCurrentWatermarkMs()
+            if due > now:
+                state.update((False, opened, sorted(resolved)))
+                state.setTimeoutTimestamp(max(due - 1, now + 1))
+            elif opened is None:
+                state.remove()
+            else:
+                state.update((True, None, []))
+                if not any(opened[0] <= at <= opened[0] + limit for at in resolved):
+                    yield pd.DataFrame([(key[0], *opened[3:], opened[0])],
+                                       columns=["incidentId", "type", "vehicle_id", "location", "at"])
+
+    alerts = reports.groupBy("incidentId").applyInPandasWithState(
+        follow, "incidentId string, type string, vehicle_id string, location string, at long",
+        "decided boolean, opened struct<at: long, no_id: boolean, id: string, type: string, vehicle_id: string, "
+        "location: string>, resolved array<long>", "append", "EventTimeTimeout")
+    return start_append_stream(
+        alerts.select("incidentId", "type", "vehicle_id", "location", F.timestamp_micros("at").alias("opened_at"),
+                      F.timestamp_micros(F.col("at") + limit).alias("due_at")),
+        out_path, checkpoint, trigger=trigger or {"availableNow": True})
+
+
 def zone_vehicle_stream(vehicle: DataFrame, table: ChangelogTable, checkpoint: str,
                         trigger: dict | None = None, cell_deg: float = 0.1) -> StreamingQuery:
     """Running per-(zone, vehicle) totals in update mode; `zone_speed_mart` folds them into the
