@@ -69,8 +69,10 @@ def trip_until_arrival(rebuilt: DataFrame) -> DataFrame:
 
     The first arrival is a per-vehicle minimum (one combinable aggregation), attached back to
     the steps with a salted join; steps are then kept by comparing with it, so later steps that
-    fall short again stay dropped.
+    fall short again stay dropped. The rebuilt steps are stored, so that both sides of that join
+    share one rebuild.
     """
+    rebuilt = stored(rebuilt, "rebuilt-steps")
     first = (rebuilt.where(arrived(F.col("lat_e6"), F.col("lon_e6")))
              .groupBy("vehicle_id").agg(F.min("step").alias("__arrival_step")))
     return (attach_per_key(rebuilt, first, ["vehicle_id"], "left", spread_by=["vehicle_id", "step"])

@@ -8,6 +8,7 @@ only ever holds model-sized results (a 3x3 system, k centres, a coefficient vect
 
 from __future__ import annotations
 
+import logging
 import math
 
 import numpy as np
@@ -18,6 +19,9 @@ from citypulse.functions.geo import positioned_rows, with_zone
 from citypulse.functions.text import is_real_incident
 from citypulse.operators.ticks import TICK, one_row_per_tick
 from citypulse.session import new_run_dir
+from citypulse.sinks.files import stored
+
+log = logging.getLogger(__name__)
 
 REGRESSORS = ["temperature", "precipitation", "windSpeed"]
 
@@ -167,6 +171,8 @@ def incident_kmeans_hotspots(emergency: DataFrame, k: int = 8, seed: int = 7, ma
     pts = incident_positions(emergency)
     vec = VectorAssembler(inputCols=["lat", "lon"], outputCol="features").transform(pts)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="hotspot").fit(vec)
+    if model.summary.numIter >= max_iter:
+        log.warning("the hotspots still moved after %d iterations", max_iter)
     centres = vec.sparkSession.createDataFrame(
         [(i, float(c[0]), float(c[1])) for i, c in enumerate(model.clusterCenters())],
         "hotspot int, center_lat double, center_lon double")
@@ -214,7 +220,8 @@ def incident_risk_classifier(vehicle: DataFrame, weather: DataFrame, emergency:
 
     ticks = incident_risk_ticks(vehicle, weather, emergency)
     bucket = F.pmod(F.xxhash64("vehicle_id", "timestamp", F.lit(seed)), F.lit(1000)) / 1000.0
-    ticks = ticks.withColumn("split", F.when(bucket < test_fraction, "test").otherwise("train"))
+    # Stored once: fitting and every figure below read the ticks.
+    ticks = stored(ticks.withColumn("split", F.when(bucket < test_fraction, "test").otherwise("train")), "risk-ticks")
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=RISK_FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
@@ -234,6 +241,8 @@ def incident_risk_classifier(vehicle: DataFrame, weather: DataFrame, emergency:
         auc = evaluator.evaluate(part) if s["n"] and 0 < (s["pos"] or 0) < 1 else None
         rows.append((split, int(s["n"] or 0), s["pos"], auc, s["acc"], None, None))
     lr = model.stages[-1]
+    if lr.summary.totalIterations >= lr.getMaxIter():
+        log.warning("the incident risk model stopped after %d iterations without converging", lr.getMaxIter())
     for name, value in zip(["intercept", *RISK_FEATURES], [lr.intercept, *lr.coefficients.toArray()]):
         rows.append(("coefficient", None, None, None, None, name, float(value)))
     return spark.createDataFrame(

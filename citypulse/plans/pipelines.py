@@ -171,11 +171,9 @@ def catalog_table_inventory(spark: SparkSession, tables_dir: str, database: str
 def catalog_sql_query(spark: SparkSession, tables_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Registers vehicle as `process_data.vehicle` and answers "when was each vehicle last seen"
     in SQL through that name."""
-    root = new_run_dir(spark, "catalog-sql")
     create_database(spark, database)
-    df = read_table(spark, tables_dir, "vehicle")
-    df.write.mode("error").parquet(f"{root}/vehicle")
-    register_table(spark, database, "vehicle", df.schema, f"{root}/vehicle", repoint=True)
+    schema = read_table(spark, tables_dir, "vehicle").schema
+    register_table(spark, database, "vehicle", schema, table_path(tables_dir, "vehicle"), repoint=True)
     return spark.sql(vehicles.VEHICLE_LAST_SEEN_SQL.format(table=f"`{database}`.`vehicle`"))
 
 

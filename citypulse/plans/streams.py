@@ -16,7 +16,7 @@ from citypulse.operators import journeys, quality
 from citypulse.operators.messages import decode_payloads, json_encode_keyed
 from citypulse.session import new_run_dir, utc_job
 from citypulse.sinks.catalog import DEFAULT_DATABASE, create_database
-from citypulse.sinks.files import start_append_stream
+from citypulse.sinks.files import start_append_stream, stored
 from citypulse.sinks.topics import publish
 from citypulse.sources.tables import read_table, read_table_stream, table_path
 from citypulse.sources.topics import TopicSource
@@ -182,7 +182,7 @@ def feed_fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuilds every journey step and writes the five feed tables it fans out into; returns the
     long form `topic, vehicle_id, step, timestamp, location, speed`."""
     root = new_run_dir(spark, "fan-out")
-    rebuilt = journeys.rebuild_steps(read_table(spark, tables_dir, "journey_steps"))
+    rebuilt = stored(journeys.rebuild_steps(read_table(spark, tables_dir, "journey_steps")), "rebuilt-steps")
     for table in FEED_ORDER:
         journeys.feed_records(rebuilt, table).drop("step").write.mode("error").parquet(f"{root}/{table}")
     return journeys.feed_fan_out(rebuilt)
@@ -193,7 +193,8 @@ def replay_journeys_to_topics(spark: SparkSession, tables_dir: str) -> DataFrame
     """Replays recorded journeys as the five live feeds up to arrival, publishes them, and
     summarises each topic from the published messages."""
     target = TopicSource(path=f"{new_run_dir(spark, 'replay')}/topics")
-    kept = journeys.trip_until_arrival(journeys.rebuild_steps(read_table(spark, tables_dir, "journey_steps")))
+    kept = stored(journeys.trip_until_arrival(journeys.rebuild_steps(read_table(spark, tables_dir, "journey_steps"))),
+                  "replayed-steps")
     parts = []
     for table in FEED_ORDER:
         recs = journeys.feed_records(kept, table).drop("step")

@@ -58,11 +58,15 @@ def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
 def work_root(spark: SparkSession) -> str:
     """The folder for this session's checkpoints and stored tables.
 
-    Reads `spark.checkpoint.dir`; sets a private folder only where none is configured.
+    Reads `spark.checkpoint.dir`. Where none is configured, local mode gets a private folder; a
+    cluster needs one that all its machines share, so there it is an error.
     """
     configured = _configured_checkpoint_dir(spark)
     if configured:
         return configured.rstrip("/")
+    master = spark.sparkContext.master
+    if master != "local" and not master.startswith("local["):
+        raise ValueError(f"set spark.checkpoint.dir to a folder that all machines of {master} share")
     key = id(spark.sparkContext)
     if key not in _LOCAL_ROOTS:
         path = tempfile.mkdtemp(prefix="citypulse-")

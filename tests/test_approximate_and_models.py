@@ -152,6 +152,16 @@ def test_classifier_beats_chance_on_held_out_ticks(spark, sf_dir):
     assert rows["test"].accuracy >= majority - 0.05
 
 
+def test_classifier_learns_that_fast_ticks_have_incidents(spark):
+    ticks = spark.range(600).selectExpr(
+        "cast(id AS string) AS id", "concat('v', id % 7) AS vehicle_id", "timestamp_seconds(1772409600 + id * 60) AS timestamp",
+        "cast((id * 37) % 100 AS double) AS speed", "cast(id % 5 AS double) AS temperature", "cast(id % 3 AS double) AS precipitation",
+        "cast(id % 11 AS double) AS windSpeed", "cast(id % 13 AS double) AS humidity", "1.0 AS airQualityIndex", "'Rain' AS weatherCondition",
+        "if((id * 37) % 100 > 60 AND id % 10 != 0, 'Fire', 'None') AS type")
+    rows = {r.split: r for r in models.incident_risk_classifier(ticks, ticks, ticks).collect()}
+    assert rows["test"].auc > 0.9 and rows["test"].accuracy > 0.85
+
+
 def test_incident_response_by_zone_matches_resolution_times(spark, sf_dir):
     from citypulse.functions.geo import position_struct, zone_index
     from citypulse.operators import incidents

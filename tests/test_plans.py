@@ -3,7 +3,7 @@
 import pytest
 
 from citypulse.feeds import FEEDS
-from citypulse.plans import marts
+from citypulse.plans import marts, streams
 from citypulse.sources.tables import table_path
 from citypulse.sources.topics import TopicSource
 from citypulse.streaming.ingest import decode_topic_stream
@@ -43,3 +43,10 @@ def test_scan_reads_only_needed_columns(spark, sf_dir):
 def test_position_text_is_parsed_once_per_row(spark, sf_dir):
     plan = executed(marts.avg_speed_by_zone(spark, sf_dir))
     assert plan.count("from_json(") == 1
+
+
+@pytest.mark.parametrize("job, table", [(marts.incident_trend, "emergency"), (marts.trip_until_arrival, "journey_steps"),
+                                        (streams.feed_fan_out, "journey_steps")])
+def test_results_share_one_stored_computation(spark, small_dir, job, table):
+    files = job(spark, small_dir).inputFiles()
+    assert files and not any(f"{table}.parquet" in file for file in files)
