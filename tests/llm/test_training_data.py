@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from citypulse.llm import byte_bpe, hashing, language_id, toxicity
 from citypulse.llm import near_duplicates as near
 from citypulse.llm.chat_format import format_conversations
+from citypulse.llm.common import map_arrow
 from citypulse.llm import decontamination
 from citypulse.llm.decontamination import drop_contaminated, find_contamination, remove_passages
 from citypulse.llm.fingerprints import _sketches, containment, merge, similarity
@@ -322,3 +323,10 @@ def test_pipeline_keeps_clean_documents(spark, small_dir):
     out = corpus_pipeline.run(spark, small_dir)
     assert out.columns[:5] == docs.columns and out.where("not decodes").isEmpty()
     assert docs.count() * 0.6 < out.count() < docs.count()
+
+
+def test_rows_arrive_in_slices_of_the_wanted_size(spark):
+    docs = spark.createDataFrame([("word " * 200,)] * 500, "text string").coalesce(1)
+    sizes = map_arrow(docs, lambda t: {"rows": [t.num_rows], "bytes": [t.nbytes]}, "rows long, bytes long",
+                      slice_bytes=50_000).collect()
+    assert sum(r.rows for r in sizes) == 500 and max(r.bytes for r in sizes) <= 50_000
