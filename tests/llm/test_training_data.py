@@ -330,3 +330,36 @@ def test_rows_arrive_in_slices_of_the_wanted_size(spark):
     sizes = map_arrow(docs, lambda t: {"rows": [t.num_rows], "bytes": [t.nbytes]}, "rows long, bytes long",
                       slice_bytes=50_000).collect()
     assert sum(r.rows for r in sizes) == 500 and max(r.bytes for r in sizes) <= 50_000
+
+
+@pytest.mark.parametrize("rows_at_once", [7, 1000])
+def test_look_alikes_of_many_small_leaves_equal_brute_force(rows_at_once, monkeypatch):
+    monkeypatch.setattr(near, "PAIRS", 50)
+    draw, rows = np.random.default_rng(5), []
+    for node in range(40):
+        size = int(draw.integers(1, 12))
+        signs = draw.integers(0, 3, (size, near.SIGNATURE)).astype(np.uint8)
+        signs[size // 2:] = signs[0]
+        signs[:, :5] = draw.integers(0, 3, (size, 5))
+        rows += [(node, 0, 0, k, k, s.tobytes()) for k, s in enumerate(signs)]
+        rows += [(node, 0, 1, k, k, s.tobytes()) for k, s in enumerate(signs) if k % 3]
+    columns = [pa.array(c) for c in zip(*rows)]
+    batch = pa.RecordBatch.from_arrays(columns, ["node", "block", "probe", "id", "component", "content"])
+    got = [(t["node"][int(i)].as_py(), t["id"][int(i)].as_py(), t["id"][int(j)].as_py(), int(n)) for t, one, other, same in
+           near._look_alikes(batch.slice(k, rows_at_once) for k in range(0, len(rows), rows_at_once))
+           for i, j, n in zip(one, other, same)]
+    expected = []
+    for a in rows:
+        for b in rows:
+            same = sum(x == y for x, y in zip(a[5], b[5]))
+            if a[0] == b[0] and a[2] and not b[2] and same >= near.CANDIDATE * near.SIGNATURE:
+                expected.append((a[0], a[3], b[3], same))
+    assert expected and sorted(got) == sorted(expected)
+
+
+def test_only_texts_to_compare_are_moved(spark):
+    docs = spark.range(20_000).withColumn("content", F.lit("text"))
+    wanted = set(range(0, 20_000, 400))
+    found = near._rows_of(docs, spark.createDataFrame([(i,) for i in wanted], "id long"))
+    ids = [r.id for r in found.collect()]
+    assert found.columns == docs.columns and wanted <= set(ids) and len(ids) < 60
