@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import pytest
 
-from citypulse.operators import mobility
+from citypulse.operators import mobility, response
 from citypulse.streaming import jobs
 
 T0 = dt.datetime(2026, 3, 2, 8, 0, tzinfo=dt.timezone.utc)
@@ -106,3 +106,14 @@ def test_an_incident_is_alerted_once_over_several_runs(spark, tmp_path):
     assert deliver(("late", "Fire", "Active", 8), ("late", "Fire", "Resolved", 8), ("open", "Fire", "Resolved", 8),
                    ("solved", "Fire", "Active", 9)) == ["late"]
     assert deliver(("x", "None", "Active", 60)) == ["late"]
+
+
+
+def test_neighbouring_reports_are_not_broadcast(spark):
+    """Each report is copied into many cells, which Spark's estimate of the size does not know."""
+    placed = spark.createDataFrame([("a", "Fire", "v", 0, 1.0, 2.0), ("b", "Fire", "w", 60_000_000, 1.001, 2.001),
+                                    ("c", "Fire", "x", 60_000_000, 1.1, 2.0)],
+                                   "incidentId string, type string, vehicle_id string, at long, lat double, lon double")
+    links = response._linked_incidents(placed, 5, 0.5)
+    assert {tuple(sorted((r.a, r.b))) for r in links.collect()} == {("a", "b")}
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
