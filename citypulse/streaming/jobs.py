@@ -125,12 +125,14 @@ def incident_counts_stream(emergency: DataFrame, table: ChangelogTable, checkpoi
 
 
 def overdue_incident_alerts(emergency: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None,
-                            limit_minutes: int = 5) -> StreamingQuery:
+                            limit_minutes: int = 5, groups: int = 4096) -> StreamingQuery:
     """Appends one alert per incident that has no Resolved report from its first Active report until
     `limit_minutes` later, once the watermark passes that time.
 
-    State holds one small row per incident. It stays after the decision, without report times, so
-    that later reports of the incident never raise a second alert.
+    State holds a small entry per incident, in `groups` rows: calling Python for each incident by
+    itself would take far longer than the work on its reports. An entry stays after the decision,
+    without report times, so that later reports of the incident never raise a second alert. A
+    checkpoint belongs to one number of groups.
     """
     limit = limit_minutes * 60_000_000
     # One expression that needs the event time, so that it stays above the watermark, which follows
@@ -138,41 +140,54 @@ def overdue_incident_alerts(emergency: DataFrame, out_path: str, checkpoint: str
     wanted = F.coalesce(is_real_incident(F.col("type")) & F.col("incidentId").isNotNull() & F.col("timestamp").isNotNull()
                         & F.col("status").isin("Active", "Resolved"), F.lit(False))
     reports = (emergency.withWatermark("timestamp", WATERMARK_DELAY).where(wanted)
-               .select("incidentId", "timestamp", F.unix_micros("timestamp").alias("at"), "status", "id", "type",
-                       "vehicle_id", "location"))
+               .select(F.pmod(F.xxhash64("incidentId"), F.lit(groups)).alias("group"), "incidentId", "timestamp",
+                       F.unix_micros("timestamp").alias("at"), "status", "id", "type", "vehicle_id", "location"))
+    columns = ["incidentId", "at", "status", "id", "type", "vehicle_id", "location"]
 
     def follow(key, batches, state):
         import pandas as pd
 
-        decided, opened, resolved = state.get if state.exists else (False, None, [])
-        resolved = set(resolved)
-        if not decided:
-            for batch in batches:
-                resolved.update(int(at) for at in batch["at"][batch["status"] == "Resolved"])
-                for row in batch[batch["status"] == "Active"].sort_values(["at", "id"], na_position="last").head(1).astype(
-                        object).itertuples(index=False):
-                    texts = [None if pd.isna(v) else v for v in (row.id, row.type, row.vehicle_id, row.location)]
-                    first = (int(row.at), texts[0] is None, *texts)
-                    if opened is None or (first[:2], first[2] or "") < (tuple(opened[:2]), opened[2] or ""):
-                        opened = first
+        decided, pending = state.get if state.exists else ([], [])
+        decided = set(decided)
+        # By incident: its first Active report and the times of its Resolved ones.
+        pending = {incident: (opened and tuple(opened), set(resolved)) for incident, opened, resolved in pending}
+        for batch in batches:
+            for incident, at, status, *texts in zip(*[batch[c].tolist() for c in columns]):
+                if incident in decided:
+                    continue
+                opened, resolved = pending.get(incident, (None, set()))
+                if status == "Resolved":
+                    resolved.add(at)
+                else:
+                    texts = [None if pd.isna(v) else v for v in texts]
+                    report = (at, texts[0] is None, *texts)
+                    if opened is None or (report[:2], report[2] or "") < (opened[:2], opened[2] or ""):
+                        opened = report
+                pending[incident] = opened, resolved
+        now, next_due, waiting, alerts = state.getCurrentWatermarkMs(), None, [], []
+        for incident, (opened, resolved) in pending.items():
             # In milliseconds, rounded up: when the watermark has passed all that counts.
-            due = -(-(opened[0] + limit if opened else max(resolved, default=0)) // 1000)
-            now = state.getCurrentWatermarkMs()
+            due = -(-(opened[0] + limit if opened else max(resolved)) // 1000)
             if due > now:
-                state.update((False, opened, sorted(resolved)))
-                state.setTimeoutTimestamp(max(due - 1, now + 1))
-            elif opened is None:
-                state.remove()
-            else:
-                state.update((True, None, []))
+                waiting.append((incident, opened, sorted(resolved)))
+                next_due = min(due, next_due or due)
+            elif opened:
+                decided.add(incident)
                 if not any(opened[0] <= at <= opened[0] + limit for at in resolved):
-                    yield pd.DataFrame([(key[0], *opened[3:], opened[0])],
-                                       columns=["incidentId", "type", "vehicle_id", "location", "at"])
-
-    alerts = reports.groupBy("incidentId").applyInPandasWithState(
+                    alerts.append((incident, *opened[3:], opened[0]))
+        if decided or waiting:
+            state.update((sorted(decided), waiting))
+            if waiting:
+                state.setTimeoutTimestamp(max(next_due - 1, now + 1))
+        elif state.exists:
+            state.remove()
+        if alerts:
+            yield pd.DataFrame(alerts, columns=["incidentId", "type", "vehicle_id", "location", "at"])
+
+    alerts = reports.groupBy("group").applyInPandasWithState(
         follow, "incidentId string, type string, vehicle_id string, location string, at long",
-        "decided boolean, opened struct<at: long, no_id: boolean, id: string, type: string, vehicle_id: string, "
-        "location: string>, resolved array<long>", "append", "EventTimeTimeout")
+        "decided array<string>, pending array<struct<incidentId: string, opened: struct<at: long, no_id: boolean, id: string, "
+        "type: string, vehicle_id: string, location: string>, resolved: array<long>>>", "append", "EventTimeTimeout")
     return start_append_stream(
         alerts.select("incidentId", "type", "vehicle_id", "location", F.timestamp_micros("at").alias("opened_at"),
                       F.timestamp_micros(F.col("at") + limit).alias("due_at")),

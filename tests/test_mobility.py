@@ -108,6 +108,19 @@ def test_an_incident_is_alerted_once_over_several_runs(spark, tmp_path):
     assert deliver(("x", "None", "Active", 60)) == ["late"]
 
 
+def test_incidents_share_rows_of_state(spark, tmp_path):
+    """Reports are made up for the test."""
+    schema = "id string, incidentId string, type string, status string, vehicle_id string, location string, timestamp timestamp"
+    rows = [(f"{k}{s}", f"i{k}", "Fire", s, "v", "[1, 2]", T0 + dt.timedelta(minutes=m)) for k in range(50)
+            for s, m in (("Active", 0), ("Resolved", 3 + k % 5))]
+    rows.append(("x", "x", "None", "Active", "v", "[1, 2]", T0 + dt.timedelta(minutes=30)))
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/in")
+    jobs.run_bounded(jobs.overdue_incident_alerts(spark.readStream.schema(schema).parquet(f"{tmp_path}/in"), f"{tmp_path}/out",
+                                                  f"{tmp_path}/checkpoint", groups=4))
+    assert sorted(r.incidentId for r in spark.read.parquet(f"{tmp_path}/out").collect()) == sorted(
+        f"i{k}" for k in range(50) if 3 + k % 5 > 5)
+    assert spark.read.format("statestore").load(f"{tmp_path}/checkpoint").count() <= 4
+
 
 def test_neighbouring_reports_are_not_broadcast(spark):
     """Each report is copied into many cells, which Spark's estimate of the size does not know."""
