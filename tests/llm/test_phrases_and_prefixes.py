@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import xxhash
 
-from citypulse.llm.collocations import collocations
+from citypulse.llm.collocations import _possible_phrases, collocations
 from citypulse.llm.prefix_trie import numbered_turns, prefix_trie
 from citypulse.llm.simhash import linked_pairs, simhash_duplicates
 
@@ -143,3 +143,12 @@ def test_prefix_trie_matches_plain_trie(spark):
     nothing = turns.where("false")
     assert Counter(map(tuple, prefix_trie(nothing, ids.where("conv_id = -5")).collect())) == plain_trie({-5: ()})
     assert prefix_trie(nothing, ids.where("false")).collect() == []
+
+
+def test_rare_phrases_of_frequent_words_are_not_counted_as_text(spark):
+    rows = [("en", f"red house. old tree. house old. x{k} red house old y{k}" if k == 0 else "red house. house old. old tree")
+            for k in range(12)]
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    found = {(r.w1, r.w2, r.w3) for r in _possible_phrases(docs, 10, 26).collect()}
+    assert {("red", "house", None), ("house", "old", None), ("old", "tree", None)} <= found
+    assert ("red", "house", "old") not in found
