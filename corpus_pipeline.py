@@ -47,10 +47,14 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents with their token ids, and whether these decode to the same text."""
+    """The documents with their token ids, and whether these decode to the same text.
+
+    The ids are stored before they are decoded: in one job, each core would need two Python workers.
+    """
     ids, decoded = _free_name(docs, "token_ids"), _free_name(docs, "decoded")
     ranks = queries.read_ranks("byte_bpe_50k.tiktoken")
-    back = byte_bpe.decode(byte_bpe.encode(docs, ranks, ids_column=ids), ranks, ids, decoded)
+    encoded = stored(byte_bpe.encode(docs, ranks, ids_column=ids), "token-ids")
+    back = byte_bpe.decode(encoded, ranks, ids, decoded)
     same = F.col(decoded) == F.encode(F.coalesce("text", F.lit("")), "UTF-8")
     return back.select(*docs.columns, ids, same.alias(_free_name(docs, "decodes")))
 

@@ -325,6 +325,15 @@ def test_pipeline_keeps_clean_documents(spark, small_dir):
     assert docs.count() * 0.6 < out.count() < docs.count()
 
 
+def test_tokens_need_one_python_worker_a_core(spark, small_dir):
+    import corpus_pipeline
+
+    docs = spark.createDataFrame([(1, "One text."), (2, None)], "doc_id long, text string")
+    tokens = corpus_pipeline.tokenize(spark, docs, small_dir)
+    assert tokens._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    assert [row.decodes for row in tokens.collect()] == [True, True]
+
+
 def test_rows_arrive_in_slices_of_the_wanted_size(spark):
     docs = spark.createDataFrame([("word " * 200,)] * 500, "text string").coalesce(1)
     sizes = map_arrow(docs, lambda t: {"rows": [t.num_rows], "bytes": [t.nbytes]}, "rows long, bytes long",
