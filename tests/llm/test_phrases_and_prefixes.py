@@ -5,9 +5,11 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import xxhash
 
-from citypulse.llm.collocations import _possible_phrases, collocations
+from citypulse.llm.collocations import _counts, _pack_phrases, _possible_phrases, _unpack_phrases, collocations
 from citypulse.llm.prefix_trie import numbered_turns, prefix_trie
 from citypulse.llm.simhash import linked_pairs, simhash_duplicates
 
@@ -152,3 +154,14 @@ def test_rare_phrases_of_frequent_words_are_not_counted_as_text(spark):
     found = {(r.w1, r.w2, r.w3) for r in _possible_phrases(docs, 10, 26).collect()}
     assert {("red", "house", None), ("house", "old", None), ("old", "tree", None)} <= found
     assert ("red", "house", "old") not in found
+
+
+def test_counted_phrases_travel_in_small_packs():
+    rng = random.Random(8)
+    words = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(30)]
+    phrases = sorted({" ".join(rng.choices(words, k=3)) + "\n" for _ in range(5000)})
+    n = np.array([rng.choice([1, 1, 2, 3, 2**40]) for _ in phrases])
+    counts = _counts(pa.array(["en"] * len(n)), np.zeros(len(n)), pa.array(phrases[::-1]), n)
+    [pack] = pa.Table.from_batches(_pack_phrases(counts)).to_pylist()
+    assert len(pack["content"]) < 8 * len(phrases)
+    assert _unpack_phrases(*pack.values()).equals(counts.take(pa.array(range(len(n))[::-1])).combine_chunks())
