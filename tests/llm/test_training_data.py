@@ -334,6 +334,19 @@ def test_tokens_need_one_python_worker_a_core(spark, small_dir):
     assert [row.decodes for row in tokens.collect()] == [True, True]
 
 
+def test_encoder_remembers_few_pieces(monkeypatch):
+    ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    texts = [[f"often word{k}x and number {j}" for k in range(j * 50, j * 50 + 50)] for j in range(6)]
+    expected = [byte_bpe.ByteBpe(ranks).encode(some) for some in texts]
+    monkeypatch.setattr(byte_bpe, "REMEMBERED", 120)
+    bpe = byte_bpe.ByteBpe(ranks)
+    for some, (ids, offsets) in zip(texts, expected):
+        got = bpe.encode(some)
+        assert got[0].tolist() == ids.tolist() and got[1].tolist() == offsets.tolist()
+        assert len(bpe.known) <= 120
+    assert " and" in bpe.known
+
+
 def test_rows_arrive_in_slices_of_the_wanted_size(spark):
     docs = spark.createDataFrame([("word " * 200,)] * 500, "text string").coalesce(1)
     sizes = map_arrow(docs, lambda t: {"rows": [t.num_rows], "bytes": [t.nbytes]}, "rows long, bytes long",
