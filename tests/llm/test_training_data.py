@@ -334,6 +334,22 @@ def test_tokens_need_one_python_worker_a_core(spark, small_dir):
     assert [row.decodes for row in tokens.collect()] == [True, True]
 
 
+def test_long_texts_reach_the_encoder_in_small_batches(spark):
+    ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+
+    def largest_batch(session):
+        docs = session.range(0, 2000, 1, 1).select(F.repeat(F.lit("word "), 2000).alias("text"))
+        byte_bpe.encode(docs, ranks)
+        byte_bpe.decode(docs.select(F.array(F.lit(1)).alias("token_ids")), ranks)
+        sizes = docs.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"n": [b.nbytes]}) for b in batches), "n long")
+        return max(r.n for r in sizes.collect())
+
+    assert largest_batch(spark.newSession()) < 8 << 20
+    chosen = spark.newSession()
+    chosen.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(10 << 20))
+    assert 9 << 20 < largest_batch(chosen) < 11 << 20
+
+
 def test_encoder_remembers_few_pieces(monkeypatch):
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     texts = [[f"often word{k}x and number {j}" for k in range(j * 50, j * 50 + 50)] for j in range(6)]
